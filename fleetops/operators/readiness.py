@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,27 @@ def judge(frame: DataFrame, required: DataFrame, observed: DataFrame, keys: Sequ
     verdict = F.when(F.col("_err").isNotNull(), "error").when(F.col("_wait").isNotNull(), "waiting").otherwise("ready")
     blocker = F.when(F.col("_err").isNotNull(), F.col("_err.app")).otherwise(F.col("_wait.app"))
     return agg.select(*keys, verdict.alias("verdict"), blocker.alias("blocker"))
+
+
+def unit0_status(status: Column, app: Column) -> Column:
+    """Workload status of unit ``<app>/0`` in a parsed status document, NULL when absent."""
+    key = F.concat(app, F.lit("/0"))
+    found = F.flatten(F.transform(
+        F.map_values(status["applications"]),
+        lambda a: F.map_values(F.map_filter(a["units"], lambda k, u: k == key))))
+    return F.try_element_at(found, F.lit(1))["workload-status"]["current"]
+
+
+def snapshot_verdict(status: Column, required: Column) -> Column:
+    """Verdict and blocker of one parsed status document, as a struct.
+
+    A per-row form of :func:`judge` for streams, where each snapshot is
+    judged on its own without a shuffle.
+    """
+    looked = F.transform(required, lambda app: F.struct(app.alias("app"), unit0_status(status, app).alias("ws")))
+    errs = F.filter(looked, lambda s: s["ws"] == "error")
+    waits = F.filter(looked, lambda s: s["ws"].isNull() | (s["ws"] != "active"))
+    verdict = F.when(F.size(errs) > 0, "error").when(F.size(waits) > 0, "waiting").otherwise("ready")
+    blocker = F.when(F.size(errs) > 0, F.try_element_at(errs, F.lit(1))["app"]) \
+        .when(F.size(waits) > 0, F.try_element_at(waits, F.lit(1))["app"])
+    return F.struct(verdict.alias("verdict"), blocker.alias("blocker"))
