@@ -51,9 +51,9 @@ def judge(frame: DataFrame, required: DataFrame, observed: DataFrame, keys: Sequ
 def unit0_status(status: Column, app: Column) -> Column:
     """Workload status of unit ``<app>/0`` in a parsed status document, NULL when absent."""
     key = F.concat(app, F.lit("/0"))
-    found = F.flatten(F.transform(
-        F.map_values(status["applications"]),
-        lambda a: F.map_values(F.map_filter(a["units"], lambda k, u: k == key))))
+    # Subordinate applications have no units; flatten() would turn their NULL into a NULL result.
+    with_units = F.filter(F.map_values(status["applications"]), lambda a: a["units"].isNotNull())
+    found = F.flatten(F.transform(with_units, lambda a: F.map_values(F.map_filter(a["units"], lambda k, u: k == key))))
     return F.try_element_at(found, F.lit(1))["workload-status"]["current"]
 
 
