@@ -2,9 +2,11 @@
 
 Every deployment's relation graph is small, but a fleet has very many of
 them.  Both operators process all graphs together with joins and grouped
-aggregates, iterating until nothing changes; the number of rounds is bounded
-by the largest graph diameter, not by the number of graphs.  Lineage is cut
-with reliable checkpoints in the shared checkpoint folder.
+aggregates, iterating until nothing changes.  Both loops end by themselves:
+labels only decrease and reached sets only grow, so the number of rounds is
+the largest graph diameter plus one, not the number of graphs.  Each round
+works on the nodes that changed in the round before, and its result is a
+reliable checkpoint in the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -16,9 +18,6 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 256
-
-
 def _both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     e = edges.select(*keys, F.col("src"), F.col("dst"))
     return e.unionByName(e.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))) \
@@ -30,22 +29,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
 
     ``nodes`` has ``keys`` + node; ``edges`` has ``keys`` + src, dst
     (undirected).  Returns ``keys`` + node, component, component_size.
-    Minimum-label propagation: each round a node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    Minimum-label propagation: each round the nodes whose label changed offer
+    it to their neighbours, and a node takes the smallest offer below its own
+    label, until no label changes.
     """
     keys = list(keys)
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     adj = _both_ways(edges, keys).checkpoint()
     labels = nodes.select(*keys, "node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = adj.join(labels.withColumnRenamed("node", "src"), [*keys, "src"]) \
-            .select(*keys, F.col("dst").alias("node"), "label")
-        nxt = labels.unionByName(offers).groupBy(*keys, "node").agg(F.min("label").alias("label")).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), [*keys, "node"]) \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    active = labels
+    while True:
+        offers = active.select(*keys, F.col("node").alias("src"), F.col("label").alias("offer")) \
+            .join(adj, [*keys, "src"]) \
+            .groupBy(*keys, F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
+        nxt = labels.join(offers, [*keys, "node"], "left").select(
+            *keys, "node", F.least("label", "offer").alias("label"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")).checkpoint()
+        labels = nxt.select(*keys, "node", "label")
+        active = nxt.where("changed").select(*keys, "node", "label")
+        if active.isEmpty():
             break
     sizes = labels.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, [*keys, "label"]).select(
@@ -67,12 +70,14 @@ def reachable(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Data
     seen = sources.select(*keys, "source", F.col("source").alias("node"), F.lit(0).alias("hops")).distinct() \
         .checkpoint()
     frontier = seen
-    for hop in range(1, MAX_ROUNDS + 1):
+    hop = 0
+    while True:
+        hop += 1
         step = frontier.join(adj.withColumnRenamed("src", "node"), [*keys, "node"]) \
             .select(*keys, "source", F.col("dst").alias("node")).distinct()
         new = step.join(seen, [*keys, "source", "node"], "left_anti") \
             .select(*keys, "source", "node", F.lit(hop).alias("hops")).checkpoint()
-        if new.limit(1).count() == 0:
+        if new.isEmpty():
             break
         seen = seen.unionByName(new).checkpoint()
         frontier = new
