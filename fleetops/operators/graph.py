@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import cut_lineage
 
 def _both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     e = edges.select(*keys, F.col("src"), F.col("dst"))
@@ -34,18 +34,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
     label, until no label changes.
     """
     keys = list(keys)
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    adj = _both_ways(edges, keys).checkpoint()
-    labels = nodes.select(*keys, "node", F.col("node").alias("label")).distinct().checkpoint()
+    adj = cut_lineage(_both_ways(edges, keys))
+    labels = cut_lineage(nodes.select(*keys, "node", F.col("node").alias("label")).distinct())
     active = labels
     while True:
         offers = active.select(*keys, F.col("node").alias("src"), F.col("label").alias("offer")) \
             .join(adj, [*keys, "src"]) \
             .groupBy(*keys, F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
-        nxt = labels.join(offers, [*keys, "node"], "left").select(
+        nxt = cut_lineage(labels.join(offers, [*keys, "node"], "left").select(
             *keys, "node", F.least("label", "offer").alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")).checkpoint()
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")))
         labels = nxt.select(*keys, "node", "label")
         active = nxt.where("changed").select(*keys, "node", "label")
         if active.isEmpty():
@@ -64,21 +62,20 @@ def reachable(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Data
     newest frontier and drops nodes already reached.
     """
     keys = list(keys)
-    spark = sources.sparkSession
-    ensure_checkpoint_dir(spark)
-    adj = _both_ways(edges, keys).checkpoint()
-    seen = sources.select(*keys, "source", F.col("source").alias("node"), F.lit(0).alias("hops")).distinct() \
-        .checkpoint()
+    adj = cut_lineage(_both_ways(edges, keys))
+    seen = cut_lineage(
+        sources.select(*keys, "source", F.col("source").alias("node"), F.lit(0).alias("hops")).distinct())
     frontier = seen
     hop = 0
     while True:
         hop += 1
         step = frontier.join(adj.withColumnRenamed("src", "node"), [*keys, "node"]) \
             .select(*keys, "source", F.col("dst").alias("node")).distinct()
-        new = step.join(seen, [*keys, "source", "node"], "left_anti") \
-            .select(*keys, "source", "node", F.lit(hop).alias("hops")).checkpoint()
+        new = cut_lineage(step.join(seen, [*keys, "source", "node"], "left_anti")
+                          .select(*keys, "source", "node", F.lit(hop).alias("hops")))
         if new.isEmpty():
             break
-        seen = seen.unionByName(new).checkpoint()
+        # Every piece is a checkpoint, so the union holds no recomputable lineage.
+        seen = seen.unionByName(new)
         frontier = new
     return seen.where(F.col("hops") > 0)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every fleetops job relies on.  Timestamps are UTC microseconds, so
 # hour truncation and window alignment must happen in UTC.
@@ -71,3 +72,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() use the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/fleetops/lineage")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the shared folder, computed once.
+
+    ``DataFrame.checkpoint`` runs the plan once to count and again to write
+    the files; persisting first lets the write read the computed blocks.
+    The blocks are released once the files exist, and later reads use the
+    files, which survive the loss of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint()
+    held.unpersist()
+    return out
