@@ -121,11 +121,21 @@ def target_availability(spark: SparkSession, base: str) -> DataFrame:
     return agg.select("target_id", "deployment", "n_samples", (F.col("_ones") / F.col("n_samples")).alias("up_ratio"))
 
 
+# log2 of the HLL sketch's register count: 2^16 registers give 0.4% standard error.
+SERIES_SKETCH_LG_K = 16
+
+
 def approx_series_count(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct series per deployment (HyperLogLog++, 1% standard error)."""
+    """Estimated distinct series per deployment from a mergeable HLL sketch.
+
+    Tasks build partial sketches that merge after the shuffle, so a deployment
+    with a third of all samples still sends one sketch per task.  While a
+    deployment has few series the sketch holds their hashes as a list and
+    counts them almost exactly; larger ones get 0.4% standard error.
+    """
     s = Fleet(spark, base).table("metric_samples")
-    return s.groupBy("deployment").agg(
-        F.approx_count_distinct(F.xxhash64("target_id", "metric"), 0.01).cast("double").alias("series_estimate"))
+    sketch = F.hll_sketch_agg(F.xxhash64("target_id", "metric"), SERIES_SKETCH_LG_K)
+    return s.groupBy("deployment").agg(F.hll_sketch_estimate(sketch).cast("double").alias("series_estimate"))
 
 
 QUANTILE_ACCURACY = 10000
