@@ -1,0 +1,20 @@
+"""Joins against small catalogue tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A catalogue side is broadcast only when it has at most this many rows.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when it provably holds at most ``max_rows`` rows.
+
+    The check reads no more than ``max_rows + 1`` rows.  A larger side is
+    returned unmarked, so the planner joins it by shuffle instead.
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side

@@ -12,14 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .joins import bounded_broadcast
+
 
 def required_apps(deployments: DataFrame, recipes: DataFrame) -> DataFrame:
     """(deployment, pos, app) for every required application, in list order.
 
-    The recipe table is a fixed catalogue of a few rows, so it is broadcast.
+    The recipe table is a catalogue of a few rows, broadcast when its size
+    check allows.
     """
     req = deployments.select("deployment", "recipe").join(
-        F.broadcast(recipes.select("recipe", "required_apps")), "recipe", "left")
+        bounded_broadcast(recipes.select("recipe", "required_apps")), "recipe", "left")
     return req.select("deployment", F.posexplode_outer("required_apps").alias("pos", "app"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.compaction import latest_per_key
+from ..operators.joins import bounded_broadcast
 from ..session import job_dir
 from ..sources import listings
 from ..sources.results import write_results, write_table
@@ -45,9 +46,9 @@ def observed(fl: Fleet) -> DataFrame:
 
 
 def recipe_of(fl: Fleet, *fields: str) -> DataFrame:
-    """Deployments with recipe fields; the fixed recipe catalogue is broadcast."""
+    """Deployments with recipe fields; the recipe catalogue is broadcast when small enough."""
     return fl.deployments.select("deployment", "recipe").join(
-        F.broadcast(fl.recipes.select("recipe", *fields)), "recipe")
+        bounded_broadcast(fl.recipes.select("recipe", *fields)), "recipe")
 
 
 def missing(fl: Fleet, seen: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import missing_text
 from ..operators.compaction import latest_per_key
+from ..operators.joins import bounded_broadcast
 from .fleet import Fleet
 
 VIOLATION_COLUMNS = ["deployment", "rule", "step", "key", "severity", "value"]
@@ -26,7 +27,7 @@ def latest_settings(fl: Fleet) -> DataFrame:
 
 def recipe_rows(fl: Fleet, *fields: str) -> DataFrame:
     return fl.deployments.select("deployment", "recipe", "provider_type").join(
-        F.broadcast(fl.recipes.select("recipe", *fields)), "recipe")
+        bounded_broadcast(fl.recipes.select("recipe", *fields)), "recipe")
 
 
 def input_values(fl: Fleet) -> DataFrame:
