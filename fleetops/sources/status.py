@@ -61,10 +61,13 @@ def status_units(snapshots: DataFrame) -> DataFrame:
     snapshot rows are dropped after flattening, on the narrow unit rows
     rather than on the documents.
     """
+    # explode_outer plus a key filter keeps the rows of explode, but stops the
+    # optimizer from adding size/isnotnull filters that would parse each
+    # document again.  Map keys are never NULL.
     apps = parsed_snapshots(snapshots).select(
         "snapshot_id", "deployment", "taken_at",
-        F.explode("status.applications").alias("application", "app"),
-    )
+        F.explode_outer("status.applications").alias("application", "app"),
+    ).where(F.col("application").isNotNull())
     units = apps.select(
         "snapshot_id", "deployment", "taken_at", "application",
         F.explode_outer("app.units").alias("unit", "u"),
@@ -83,8 +86,8 @@ def status_machines(snapshots: DataFrame) -> DataFrame:
     """One row per parseable snapshot and machine, hardware split into fields."""
     machines = parsed_snapshots(snapshots).select(
         "snapshot_id", "deployment", "taken_at",
-        F.explode("status.machines").alias("machine", "m"),
-    )
+        F.explode_outer("status.machines").alias("machine", "m"),
+    ).where(F.col("machine").isNotNull())
     hw = F.col("m.hardware")
     return machines.select(
         "snapshot_id", "deployment", "taken_at", "machine",
