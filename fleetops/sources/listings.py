@@ -85,7 +85,8 @@ def resource_listing_rows(dumps: DataFrame) -> DataFrame:
 
     js = d.where(F.col("fmt") == "json").select(
         "dump_id", "deployment", "kind", "collected_at",
-        F.posexplode(F.from_json("body", "array<map<string,string>>")).alias("record_no", "_m"))
+        F.posexplode_outer(F.from_json("body", "array<map<string,string>>")).alias("record_no", "_m")) \
+        .where(F.col("record_no").isNotNull())
     js_rows = js.select(
         "dump_id", "deployment", "kind", "collected_at", "record_no",
         F.col("_m")["id"].alias("resource_id"),
