@@ -7,16 +7,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..operators.readiness import judge, required_apps
+from ..session import cut_lineage
 from ..sources import status as st
 from ..sources.tables import distinct_rows, read_table
 
 
+# The current-id table (one row per deployment) is broadcast up to this many rows.
+CURRENT_BROADCAST_MAX_ROWS = 2_000_000
+
+
 class Fleet:
     """Lazily built DataFrames over the fleet tables below ``base``.
 
-    Each property is a plan, not a materialized result; Spark reuses
-    identical exchanges when one job refers to a property twice.
+    Each property is a plan, not a materialized result, except the narrow
+    current-snapshot table; Spark reuses identical exchanges when one job
+    refers to a property twice.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -51,15 +58,33 @@ class Fleet:
 
     @cached_property
     def current(self) -> DataFrame:
-        return st.current_snapshots(self.snapshots)
+        """(deployment, snapshot_id, taken_at) of each deployment's current document.
+
+        One narrow row per deployment, written to the shared checkpoint
+        folder so that the size check below and every job using it read the
+        same result without another pass over the archive.
+        """
+        return cut_lineage(st.current_snapshots(self.snapshots))
+
+    @cached_property
+    def current_docs(self) -> DataFrame:
+        """The snapshot rows of current documents, chosen before any JSON is parsed.
+
+        The archive holds many snapshots per deployment; only the current one
+        is flattened.  The narrow current-id table is broadcast when its row
+        count allows, so the documents are filtered where they are read;
+        beyond that bound the semi-join shuffles instead.
+        """
+        ids = bounded_broadcast(self.current.select("deployment", "snapshot_id"), CURRENT_BROADCAST_MAX_ROWS)
+        return self.snapshots.join(ids, ["deployment", "snapshot_id"], "left_semi")
 
     @cached_property
     def current_units(self) -> DataFrame:
-        return st.current_rows(self.units, self.current)
+        return st.status_units(self.current_docs)
 
     @cached_property
     def current_machines(self) -> DataFrame:
-        return st.current_rows(self.machines, self.current)
+        return st.status_machines(self.current_docs)
 
     @cached_property
     def required(self) -> DataFrame:
