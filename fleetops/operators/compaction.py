@@ -38,19 +38,36 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + list(rest)]).select(*df.columns)
 
 
-def collapse_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def _bucket_of(col: str, bucket: str) -> Column:
+    return F.date_trunc("hour", F.col(col)) if bucket == "1 hour" else F.window(F.col(col), bucket).start
+
+
+def collapse_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                     bucket: str = "1 hour") -> DataFrame:
     """Drop each row whose ``value`` repeats the previous row's, NULL-safely.
 
     Like ``uniq`` without ``sort``: A, A, B, A gives A, B, A.  The first row
     of every group is kept, a leading NULL included.  Idempotent.
+
+    To keep a busy key from landing in one task, rows are cut into time
+    buckets of the first order column.  The previous row is found within a
+    (key, bucket); the first row of a bucket is compared with the last value
+    of the key's previous bucket, taken from a small per-bucket table.
     """
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    marked = df.select(
-        "*",
-        F.lag(F.struct(F.col(value).alias("v")), 1).over(w).alias("_prev"),
-    )
-    keep = F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col(value))
-    return marked.where(keep).drop("_prev")
+    keys = list(keys)
+    d = df.withColumn("_b", _bucket_of(order[0], bucket))
+    w = Window.partitionBy(*keys, "_b").orderBy(*_cols(order))
+    marked = d.select("*", F.lag(F.struct(F.col(value).alias("v")), 1).over(w).alias("_prev"))
+    last = d.groupBy(*keys, "_b").agg(F.max(F.struct(*_cols(order), F.col(value).alias("v"))).alias("_l"))
+    wc = Window.partitionBy(*keys).orderBy("_b")
+    carry = last.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_b").alias("_cb"),
+                        F.lag(F.struct(F.col("_l.v").alias("v")), 1).over(wc).alias("_carry"))
+    # Keys may be NULL (a unit-less application), so they are matched NULL-safely.
+    cond = [marked[k].eqNullSafe(carry[f"_k{i}"]) for i, k in enumerate(keys)] + [marked["_b"].eqNullSafe(carry["_cb"])]
+    joined = marked.join(carry, cond, "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    keep = prev.isNull() | ~prev["v"].eqNullSafe(F.col(value))
+    return joined.where(keep).select(*df.columns)
 
 
 def state_as_of(
@@ -74,8 +91,7 @@ def state_as_of(
     from a small per-bucket table, and the running window only spans one
     (key, bucket).
     """
-    t = order[0]
-    bkt = F.date_trunc("hour", F.col(t)) if bucket == "1 hour" else F.window(F.col(t), bucket).start
+    bkt = _bucket_of(order[0], bucket)
     r = reads.select(*_cols(keys), *_cols(order), F.lit(None).cast("string").alias(value),
                      F.lit(False).alias("_w"), F.struct(*_cols(reads.columns)).alias("_row"))
     w = writes.select(*_cols(keys), *_cols(order), F.col(value).cast("string").alias(value),
