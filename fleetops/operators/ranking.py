@@ -8,15 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def retention_split(df: DataFrame, keys: Sequence[str], order: Sequence[Column], keep: int = 10) -> DataFrame:
+def retention_split(df: DataFrame, keys: Sequence[str], order: Sequence[Column], keep: int, row_id: str) -> DataFrame:
     """Mark the first ``keep`` rows of every group 'kept' and the rest 'expired'.
 
     ``order`` lists the sort columns, newest first (for example
-    ``[F.col('taken_at').desc(), F.col('file_id').desc()]``).  Nothing is
-    removed: kept and expired rows together are exactly the input.
+    ``[F.col('taken_at').desc(), F.col('file_id').desc()]``); ``row_id`` is a
+    unique row column.  Nothing is removed: kept and expired rows together are
+    exactly the input.
+
+    Only the kept rows are ranked per group: filtering ``row_number() <=
+    keep`` lets Spark keep each task's first ``keep`` rows per group before
+    the shuffle, so a host with a third of all rows sends at most ``keep`` of
+    them per task.  The kept ids are joined back on ``row_id``.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("status", F.when(F.row_number().over(w) <= keep, "kept").otherwise("expired"))
+    kept = df.select("*", F.row_number().over(w).alias("_rank")).where(F.col("_rank") <= keep) \
+        .select(row_id, F.lit(True).alias("_kept"))
+    marked = df.join(kept, row_id, "left")
+    return marked.select(*df.columns, F.when(F.col("_kept"), "kept").otherwise("expired").alias("status"))
 
 
 def retry_outcomes(
@@ -30,15 +39,27 @@ def retry_outcomes(
     number, N+1, or the number of attempts so far.  ``budget`` is a column of
     ``attempts``; a NULL ok counts as a failure.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-    numbered = attempts.select(*keys, budget.alias("budget"), F.col(ok).alias("_ok"),
-                               F.row_number().over(w).alias("_n"))
-    allowed = F.col("budget") + 1
-    agg = numbered.groupBy(*keys).agg(
-        F.first("budget").alias("budget"),
-        F.min(F.when(F.coalesce("_ok", F.lit(False)) & (F.col("_n") <= allowed), F.col("_n"))).alias("_first_ok"),
+    keys = list(keys)
+    at = F.struct(*[F.col(c) for c in order])
+    is_ok = F.coalesce(F.col(ok), F.lit(False))
+    # Grouped aggregates only, each combined per task before the shuffle: the
+    # first ok attempt, then how many attempts precede it.
+    agg = attempts.groupBy(*keys).agg(
+        F.first(budget).alias("budget"),
+        F.min(F.when(is_ok, at)).alias("_ok_at"),
         F.count(F.lit(1)).alias("_count"),
     )
+    firsts = agg.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_ok_at").where(
+        F.col("_ok_at").isNotNull())
+    cond = [attempts[k].eqNullSafe(firsts[f"_k{i}"]) for i, k in enumerate(keys)]
+    before = attempts.join(firsts, cond).where(at < F.col("_ok_at")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_before"))
+    bcond = [agg[k].eqNullSafe(before[k]) for k in keys]
+    agg = agg.join(before, bcond, "left").select(
+        *[agg[k] for k in keys], "budget", "_count",
+        F.when(F.col("_ok_at").isNotNull(), F.coalesce(F.col("_before"), F.lit(0)) + 1).alias("_ok_n"))
+    allowed = F.col("budget") + 1
+    agg = agg.withColumn("_first_ok", F.when(F.col("_ok_n") <= allowed, F.col("_ok_n")))
     outcome = (
         F.when(F.col("_first_ok").isNotNull(), "succeeded")
         .when(F.col("_count") >= allowed, "exhausted")

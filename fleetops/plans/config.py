@@ -169,7 +169,7 @@ def backups(fl: Fleet) -> DataFrame:
 
 def retention(fl: Fleet) -> DataFrame:
     return split_by_rank(backups(fl), ["host"], [F.col("taken_at").desc_nulls_last(), F.col("file_id").desc()],
-                         BACKUP_KEEP)
+                         BACKUP_KEEP, "file_id")
 
 
 def retention_split(spark: SparkSession, base: str) -> DataFrame:
