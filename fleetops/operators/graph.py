@@ -2,55 +2,66 @@
 
 Every deployment's relation graph is small, but a fleet has very many of
 them.  Both operators process all graphs together with joins and grouped
-aggregates, iterating until nothing changes.  Both loops end by themselves:
-labels only decrease and reached sets only grow, so the number of rounds is
-the largest graph diameter plus one, not the number of graphs.  Each round
-works on the nodes that changed in the round before, and its result is a
+aggregates, iterating until nothing changes.  Each round's result is a
 reliable checkpoint in the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
+
 def _both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     e = edges.select(*keys, F.col("src"), F.col("dst"))
     return e.unionByName(e.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .where(F.col("src") != F.col("dst")).distinct()
 
 
+def component_links(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Link every node that is not the smallest of its component to the one that is.
+
+    ``edges`` has ``keys`` + src, dst (undirected).  Returns ``keys`` + node, component.
+    Alternates large-star steps (a node's larger neighbours move to its smallest neighbour) and small-star
+    steps (a node and its smaller neighbours move to the smallest of them) until the links no longer change.
+    The rounds grow with the logarithm of the number of nodes, also on long chains, and the links never
+    outnumber the edges.
+    """
+    keys = list(keys)
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        *keys, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near")).distinct()
+    seen = None
+    while True:
+        both = links.unionByName(links.select(*keys, F.col("near").alias("node"), F.col("node").alias("near")))
+        low = both.groupBy(*keys, "node").agg(F.min("near").alias("low")).withColumn("low", F.least("node", "low"))
+        large = both.where(F.col("near") > F.col("node")).join(low, [*keys, "node"]).select(
+            *keys, F.col("near").alias("node"), F.col("low").alias("near")).distinct()
+        low = large.groupBy(*keys, "node").agg(F.min("near").alias("low"))
+        moved = large.join(low, [*keys, "node"]).where(F.col("near") != F.col("low")).select(
+            *keys, F.col("near").alias("node"), F.col("low").alias("near"))
+        links = cut_lineage(moved.unionByName(low.withColumnRenamed("low", "near")).distinct())
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*keys, "node", "near"))).first()
+        if state == seen:
+            return links.withColumnRenamed("near", "component")
+        seen = state
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label every node with the smallest node name of its component.
 
     ``nodes`` has ``keys`` + node; ``edges`` has ``keys`` + src, dst
     (undirected).  Returns ``keys`` + node, component, component_size.
-    Minimum-label propagation: each round the nodes whose label changed offer
-    it to their neighbours, and a node takes the smallest offer below its own
-    label, until no label changes.
     """
     keys = list(keys)
-    adj = cut_lineage(_both_ways(edges, keys))
-    labels = cut_lineage(nodes.select(*keys, "node", F.col("node").alias("label")).distinct())
-    active = labels
-    while True:
-        offers = active.select(*keys, F.col("node").alias("src"), F.col("label").alias("offer")) \
-            .join(adj, [*keys, "src"]) \
-            .groupBy(*keys, F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
-        nxt = cut_lineage(labels.join(offers, [*keys, "node"], "left").select(
-            *keys, "node", F.least("label", "offer").alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")))
-        labels = nxt.select(*keys, "node", "label")
-        active = nxt.where("changed").select(*keys, "node", "label")
-        if active.isEmpty():
-            break
-    sizes = labels.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, [*keys, "label"]).select(
-        *keys, "node", F.col("label").alias("component"), "component_size")
+    labels = nodes.select(*keys, "node").distinct().join(component_links(edges, keys), [*keys, "node"], "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    sizes = labels.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, [*keys, "component"]).select(*keys, "node", "component", "component_size")
 
 
 def reachable(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,23 +70,24 @@ def reachable(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Data
     ``sources`` has ``keys`` + source; ``edges`` has ``keys`` + src, dst
     (undirected).  Returns ``keys`` + source, node, hops for every node other
     than the source itself.  Breadth-first: each round extends only the
-    newest frontier and drops nodes already reached.
+    newest frontier.  As edges run both ways, its neighbours are new or lie
+    in the last two frontiers, so only those are compared.
     """
     keys = list(keys)
     adj = cut_lineage(_both_ways(edges, keys))
-    seen = cut_lineage(
+    frontier = cut_lineage(
         sources.select(*keys, "source", F.col("source").alias("node"), F.lit(0).alias("hops")).distinct())
-    frontier = seen
+    pieces, last = [frontier], frontier.limit(0)
     hop = 0
     while True:
         hop += 1
         step = frontier.join(adj.withColumnRenamed("src", "node"), [*keys, "node"]) \
             .select(*keys, "source", F.col("dst").alias("node")).distinct()
-        new = cut_lineage(step.join(seen, [*keys, "source", "node"], "left_anti")
+        new = cut_lineage(step.join(frontier.unionByName(last), [*keys, "source", "node"], "left_anti")
                           .select(*keys, "source", "node", F.lit(hop).alias("hops")))
         if new.isEmpty():
             break
         # Every piece is a checkpoint, so the union holds no recomputable lineage.
-        seen = seen.unionByName(new)
-        frontier = new
-    return seen.where(F.col("hops") > 0)
+        pieces.append(new)
+        last, frontier = frontier, new
+    return reduce(DataFrame.unionByName, pieces).where(F.col("hops") > 0)

@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from fleetops.operators.graph import connected_components, reachable
+from fleetops.operators.graph import component_links, connected_components, reachable
 
 
 def random_fleet(seed: int):
@@ -86,6 +86,19 @@ def test_components_match_bfs(spark, seed):
     assert got == components_by_bfs(nodes, edges)
 
 
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
+    """1,000 nodes in a row, numbered at random: the rounds follow the logarithm, not the length."""
+    from fleetops.operators import graph
+
+    rounds = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df, f=graph.cut_lineage: rounds.append(1) or f(df))
+    ids = random.Random(5).sample(range(10_000), 1000)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = {r.node: r.component for r in component_links(edges, []).collect()}
+    assert got == {i: min(ids) for i in ids if i != min(ids)}
+    assert len(rounds) <= 14
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_reachable_matches_bfs(spark, seed):
     nodes, edges = random_fleet(seed)
