@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetops.session import run_dir
@@ -32,3 +33,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def open_read(uri: str):
+    """A shared file for range reads, from inside a task."""
+    fs, path = pafs.FileSystem.from_uri(uri)
+    return fs.open_input_file(path)
+
+
+def open_write(uri: str):
+    """A new shared file for writing from inside a task; its folder is created if needed.
+
+    A retried task must take a new name, and only names that tasks return count as written.
+    """
+    fs, path = pafs.FileSystem.from_uri(uri)
+    fs.create_dir(path.rpartition("/")[0], recursive=True)
+    return fs.open_output_stream(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a short written table of work items out to a task each."""
+    return df.repartition(max(1, df.count()))
