@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -127,7 +128,7 @@ def _vocabulary(lines: tuple[str, ...]) -> Vocabulary:
 
 
 def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Add ``ids`` (little-endian unsigned 32-bit integers) and ``decoded`` digests of each ``text``.
+    """Encode each ``text``, decode its ids, and add digests of both.
 
     The rank file is small and fixed; the driver reads it and every worker builds its tables once.
     Adds the columns n_tokens, ids_sha256 and decoded_sha256.
@@ -145,3 +146,26 @@ def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
                                columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.withColumn("_", digests("text")).select(*docs.columns, "_.*")
+
+
+def _rank_file(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def encoding_report(spark: SparkSession, base: str, rank_file: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the bytes they decode to."""
+    docs = corpus_table(spark, base, "documents").select("doc_id", "text")
+    return encoded(docs, _rank_file(rank_file)).drop("text")
+
+
+def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """The documents with their token ids in place of the text: doc_id, lang, source, ids."""
+    with open(_rank_file(rank_file)) as f:
+        lines = docs.sparkSession.sparkContext.broadcast(tuple(f.read().splitlines()))
+
+    @F.pandas_udf("array<int>")
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([x.astype(np.int32) for x in _vocabulary(lines.value).ids_of([t or "" for t in texts])])
+
+    return docs.select("doc_id", "lang", "source", ids("text").alias("ids"))
