@@ -160,7 +160,8 @@ def duplicate_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
     distinct = stored(rows.groupBy("print").agg(first.alias("keep")), "simhash-distinct")
-    links = component_links(similar_prints(distinct.select("print"), max_bits), []).select(
+    close = stored(similar_prints(distinct.select("print"), max_bits), "simhash-links")
+    links = component_links(close, []).select(
         F.col("node").alias("print"), F.col("component").alias("group"))
     grouped = distinct.join(links, "print", "left").withColumn("group", F.coalesce("group", "print"))
     # Only groups of several fingerprints need their smallest document looked up.
