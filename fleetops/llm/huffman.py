@@ -186,7 +186,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
     """Write the corpus as Huffman files below ``folder``; (path) of each file."""
     ranges = tokenized_ranges(docs, tokenizer_file, folder)
     # At most one row per id of the vocabulary reaches the driver.
-    totals = ranges.select(F.explode(F.arrays_zip("ids", "counts")).alias("x")).groupBy("x.ids").agg(
+    totals = spread(ranges.select("ids", "counts")).select(F.explode(F.arrays_zip("ids", "counts")).alias("x")).groupBy("x.ids").agg(
         F.sum("x.counts").alias("n")).toPandas()
     counts = np.zeros(int(totals["ids"].max()) + 1 if len(totals) else 1, np.int64)
     counts[totals["ids"]] = totals["n"]
