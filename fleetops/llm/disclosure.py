@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from fleetops.llm.common import corpus_table, stored, words_of
 
 CONTEXT_WORDS, CONTEXT_CHARS = 5, 200  # on either side of a mention, whichever is less
-MIN_PASSAGES = 3  # different words before the mentions that a term shares with an entity
+MIN_PASSAGES = 5  # different words before the mentions that a term shares with an entity
 DISCLOSURE = 0.8
 PUNCTUATION = ".,;:!?\"'()[]{}<>"
 
@@ -100,8 +100,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         .distinct().groupBy("entity", "passages", "term").count().where(F.col("count") >= MIN_PASSAGES)
     pairs = stored(pairs, "disclosure-pairs")
     # How often the candidates occur at all, over every document.
-    used = docs.select(F.explode(_terms(words_of(F.col("text")))).alias("term")).join(
-        pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("uses"))
+    used = docs.select(F.explode(_terms(words_of(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("uses"))
     n = docs.count()
     shared = F.log2(n * F.col("count") / (F.greatest("uses", "count") * F.col("passages")))
     own = F.greatest(F.log2(n / F.col("passages")), F.lit(1e-9))

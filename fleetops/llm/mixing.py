@@ -150,14 +150,18 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     of the target stays whole.
     """
     spark = docs.sparkSession
-    sizes = stored(docs.select("source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-                               .alias("size")), "mix-sizes")
+    # The schedule is worked out on narrow rows; the texts move once, to join it by what they are.
+    keys = [F.xxhash64("doc_id", "source", "text", F.lit(n)).alias(f"key{n}") for n in (1, 2)]
+    sizes = stored(sized(docs.withColumn("key", F.struct(*keys)), "key").where("size > 0"), "mix-sizes")
     targets = stored(source_targets(sizes, cyclic_weights(sizes)), "mix-targets")
-    placed = placed_documents(sized(docs, *docs.columns).where("size > 0"), targets)
     goal, start, held = F.col("goal"), F.col("start"), F.col("source_size")
-    copies = placed.where(goal > start).withColumn("pass", F.explode(F.sequence(
+    copies = placed_documents(sizes, targets).where(goal > start).withColumn("pass", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((goal - start - 1) / held)))).withColumn(
         "block", F.floor((F.col("pass") * held + start) / BLOCK_WORDS))
     slots = slot_schedule(spark, targets).select("slot", F.col("source").alias("_s"), F.col("block").alias("_b"))
     mixed = copies.join(slots, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
-    return mixed.sortWithinPartitions(F.col("slot").asc_nulls_last()).select("document.*")
+    mixed = mixed.select("document.key.key1", "document.key.key2", "slot")
+    # Repeated rows have a place in the mix each, and one of them stands for all.
+    texts = docs.select(F.struct(*docs.columns).alias("document"), *keys).withColumn(
+        "n", F.row_number().over(Window.partitionBy("key1", "key2").orderBy("key1"))).where("n = 1").drop("n")
+    return texts.join(mixed, ["key1", "key2"]).sortWithinPartitions(F.col("slot").asc_nulls_last()).select("document.*")

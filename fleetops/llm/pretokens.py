@@ -18,7 +18,7 @@ EDGE, LETTER, NUMBER, OTHER, BLANK = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")  # after an apostrophe
 CHUNK_CHARS = 1_000_000  # characters worked on at once; a longer text is a chunk of its own
 LONG_TOKEN = 64  # characters beyond which a pre-token is keyed by its bytes
-MEMO_TOKENS = 2_000_000  # distinct pre-tokens that a worker remembers before it starts afresh
+MEMO_TOKENS = 1_000_000  # distinct pre-tokens that a worker remembers before it starts afresh
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
 

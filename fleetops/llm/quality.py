@@ -139,8 +139,9 @@ def robust_scatter(rows: DataFrame) -> DataFrame:
 
 def quality_verdicts(docs: DataFrame, *carried: str) -> DataFrame:
     """Statistics, ``base_failed``, ``distance`` (squared, Mahalanobis) and ``kept`` per document."""
-    rows = stored(_with_vectors(stored(text_statistics(docs, *carried), "quality-counts")), "quality-vectors")
-    fit = robust_scatter(rows.where(~F.col("base_failed")).select("unit", "x0", "x1", "x2"))
+    rows = _with_vectors(stored(text_statistics(docs, *carried), "quality-counts"))
+    vectors = stored(rows.where(~F.col("base_failed")).select("unit", "x0", "x1", "x2"), "quality-vectors")
+    fit = stored(robust_scatter(vectors), "quality-fit")  # a row per unit, so joins with it need no shuffle of the rows
     judged = rows.join(fit, "unit", "left").withColumn("distance", _distance() / CORE_SCALE)
     return judged.withColumn("kept", ~F.col("base_failed") & (
         F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
