@@ -14,8 +14,13 @@ ANSI_ESCAPE = "\u001b\\[[0-9;]*m"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object, false for anything else."""
-    return F.json_object_keys(text).isNotNull()
+    """True when ``text`` is one JSON object and nothing else, false for anything else.
+
+    The parser stops at the end of the first value, so the text is also read as a member of
+    an outer object, where anything after it breaks the syntax or adds a key.
+    """
+    outer = F.json_object_keys(F.concat(F.lit('{"d":'), text, F.lit(',"e":0}')))
+    return F.json_object_keys(text).isNotNull() & F.coalesce(outer == F.array(F.lit("d"), F.lit("e")), F.lit(False))
 
 
 def strip_ansi(text: Column) -> Column:

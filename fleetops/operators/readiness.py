@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import bounded_broadcast
 
 
 def required_apps(deployments: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def required_apps(deployments: DataFrame, recipes: DataFrame) -> DataFrame:
     check allows.
     """
     req = deployments.select("deployment", "recipe").join(
-        bounded_broadcast(recipes.select("recipe", "required_apps")), "recipe", "left")
+        recipes.select("recipe", "required_apps"), "recipe", "left")
     return req.select("deployment", F.posexplode_outer("required_apps").alias("pos", "app"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.compaction import latest_per_key
 from ..operators.ranking import retention_split as split_by_rank
-from ..session import job_dir
+from ..session import cut_lineage, job_dir
 from ..sources.results import write_table
 from ..sources.yaml_docs import yaml_document_rows
 from .fleet import Fleet
@@ -33,6 +33,7 @@ NEEDED_FIELDS = {
 }
 
 BACKUP_KEEP = 10
+ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"  # with offset
 
 
 def yaml_document_rows_job(spark: SparkSession, base: str) -> DataFrame:
@@ -156,14 +157,14 @@ def client_config_merge(spark: SparkSession, base: str) -> DataFrame:
                          F.col("_w.ref_user").alias("ref_user"))
     path = f"{job_dir(spark, 'client_config_merge', base)}/merged"
     write_table(merged, path, ["host"])
-    return spark.read.parquet(path).select("host", "section", "name", "file_id", "deployment",
+    return spark.read.schema(merged.schema).parquet(path).select("host", "section", "name", "file_id", "deployment",
                                            "ref_cluster", "ref_user")
 
 
 def backups(fl: Fleet) -> DataFrame:
-    files = fl.distinct("yaml_files").where(F.col("kind") == "client_config_backup")
+    files = fl.distinct("yaml_files", F.col("kind") == "client_config_backup")
     suffix = F.regexp_extract("path", r"config\.backup\.(.*)$", 1)
-    taken = F.to_timestamp(suffix, "yyyy-MM-dd'T'HH:mm:ssXXX")
+    taken = F.when(suffix.rlike(ISO_TIME), suffix.try_cast("timestamp"))
     return files.select("file_id", "host", "deployment", taken.alias("taken_at"))
 
 
@@ -191,29 +192,27 @@ def backup_retention_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-MAX_DEPTH = 64
-
-
 def flatten_leaves(df: DataFrame, keys: list[str], doc: str) -> DataFrame:
     """Flatten nested mappings into (keys, path, value) leaves.
 
     Paths join mapping keys with '.'; a leaf is any non-mapping value, given
     as text (NULL for null).  Each round expands one level of every row that
-    still holds a mapping, for all documents at once.
+    still holds a mapping, for all documents at once, until none is left.
+    What is left is written between rounds, so no round repeats another's work.
     """
     start = df.select(*keys, F.try_variant_get(F.col(doc), "$", "map<string,variant>").alias("_m"))
     level = start.select(*keys, F.explode("_m").alias("path", "_v"))
     leaves = None
-    for _ in range(MAX_DEPTH):
+    while True:
+        level = cut_lineage(level)
         is_map = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
         done = level.where(~is_map).select(*keys, "path", F.col("_v").cast("string").alias("value"))
         leaves = done if leaves is None else leaves.unionByName(done)
         deeper = level.where(is_map).select(
             *keys, "path", F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("_k", "_v2"))
+        if level.where(is_map).isEmpty():
+            return leaves
         level = deeper.select(*keys, F.concat_ws(".", "path", "_k").alias("path"), F.col("_v2").alias("_v"))
-        if level.limit(1).count() == 0:
-            break
-    return leaves
 
 
 def merge_value_layers(spark: SparkSession, base: str) -> DataFrame:

@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast
 from ..operators.readiness import judge, required_apps
 from ..session import cut_lineage
 from ..sources import status as st
 from ..sources.tables import distinct_rows, read_table
 
 
-# The current-id table (one row per deployment) is broadcast up to this many rows.
-CURRENT_BROADCAST_MAX_ROWS = 2_000_000
-
-
 class Fleet:
     """Lazily built DataFrames over the fleet tables below ``base``.
 
@@ -33,8 +28,10 @@ class Fleet:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
-    def distinct(self, name: str) -> DataFrame:
-        return distinct_rows(self.table(name), name)
+    def distinct(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table without repeated rows; ``where`` picks rows before they are compared."""
+        rows = self.table(name)
+        return distinct_rows(rows if where is None else rows.where(where), name)
 
     @cached_property
     def recipes(self) -> DataFrame:
@@ -61,8 +58,8 @@ class Fleet:
         """(deployment, snapshot_id, taken_at) of each deployment's current document.
 
         One narrow row per deployment, written to the shared checkpoint
-        folder so that the size check below and every job using it read the
-        same result without another pass over the archive.
+        folder so that every job using it reads the same result without
+        another pass over the archive.
         """
         return cut_lineage(st.current_snapshots(self.snapshots))
 
@@ -71,12 +68,10 @@ class Fleet:
         """The snapshot rows of current documents, chosen before any JSON is parsed.
 
         The archive holds many snapshots per deployment; only the current one
-        is flattened.  The narrow current-id table is broadcast when its row
-        count allows, so the documents are filtered where they are read;
-        beyond that bound the semi-join shuffles instead.
+        is flattened.
         """
-        ids = bounded_broadcast(self.current.select("deployment", "snapshot_id"), CURRENT_BROADCAST_MAX_ROWS)
-        return self.snapshots.join(ids, ["deployment", "snapshot_id"], "left_semi")
+        return self.snapshots.join(self.current.select("deployment", "snapshot_id"), ["deployment", "snapshot_id"],
+                                   "left_semi")
 
     @cached_property
     def current_units(self) -> DataFrame:

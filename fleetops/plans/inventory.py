@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.compaction import latest_per_key
-from ..operators.joins import bounded_broadcast
 from ..session import job_dir
 from ..sources import listings
 from ..sources.results import write_results, write_table
@@ -41,14 +40,14 @@ def observed(fl: Fleet) -> DataFrame:
     dumps = fl.table("resource_dumps")
     latest = latest_per_key(dumps.where(F.col("kind") != "resolv_conf").select(
         "deployment", "kind", "collected_at", "dump_id"), ["deployment", "kind"], ["collected_at", "dump_id"])
-    rows = listings.resource_listing_rows(dumps)
-    return rows.join(latest.select("dump_id"), "dump_id", "left_semi")
+    # Only the latest dumps are parsed.
+    return listings.resource_listing_rows(dumps.join(latest.select("dump_id"), "dump_id", "left_semi"))
 
 
 def recipe_of(fl: Fleet, *fields: str) -> DataFrame:
-    """Deployments with recipe fields; the recipe catalogue is broadcast when small enough."""
+    """Deployments with recipe fields."""
     return fl.deployments.select("deployment", "recipe").join(
-        bounded_broadcast(fl.recipes.select("recipe", *fields)), "recipe")
+        fl.recipes.select("recipe", *fields), "recipe")
 
 
 def missing(fl: Fleet, seen: DataFrame) -> DataFrame:
@@ -139,8 +138,12 @@ def resource_reconcile_plan(spark: SparkSession, base: str) -> DataFrame:
             F.col("deficit").alias("count")))
     write_table(plan, f"{out}/plan")
     plan = spark.read.parquet(f"{out}/plan")
-    records = plan.groupBy("deployment").agg(F.sum("count").alias("_n")).select(
-        "deployment", F.concat(F.lit("Plan: create "), F.col("_n").cast("string"), F.lit(" resources")).alias("message"),
+    counts = plan.groupBy("deployment").agg(F.sum("count").alias("_n"))
+    wanting = recipe_of(fl, "desired_resources", "image_releases", "pool_target").where(
+        (F.size(F.coalesce("desired_resources", F.array())) > 0) | (F.size(F.coalesce("image_releases", F.array())) > 0)
+        | F.col("pool_target").isNotNull())
+    records = wanting.select("deployment").distinct().join(counts, "deployment", "left").select(
+        "deployment", F.concat(F.lit("Plan: create "), F.coalesce("_n", F.lit(0)).cast("string"), F.lit(" resources")).alias("message"),
         F.lit(0).alias("returnCode"), F.lit(True).alias("isComplete"))
     write_results(records, f"{out}/records", [])
     return plan

@@ -89,7 +89,7 @@ def scrape_target_build(spark: SparkSession, base: str) -> DataFrame:
     out = api.unionByName(nodes)
     path = f"{job_dir(spark, 'scrape_target_build', base)}/targets"
     write_table(out, path, ["deployment"])
-    return spark.read.parquet(path).select("target_id", "deployment", "job", "address", "metrics_path", "labels")
+    return spark.read.schema(out.schema).parquet(path).select("target_id", "deployment", "job", "address", "metrics_path", "labels")
 
 
 def metric_dashboard_panels(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import missing_text
 from ..operators.compaction import latest_per_key
-from ..operators.joins import bounded_broadcast
 from .fleet import Fleet
 
 VIOLATION_COLUMNS = ["deployment", "rule", "step", "key", "severity", "value"]
@@ -27,7 +26,7 @@ def latest_settings(fl: Fleet) -> DataFrame:
 
 def recipe_rows(fl: Fleet, *fields: str) -> DataFrame:
     return fl.deployments.select("deployment", "recipe", "provider_type").join(
-        bounded_broadcast(fl.recipes.select("recipe", *fields)), "recipe")
+        fl.recipes.select("recipe", *fields), "recipe")
 
 
 def input_values(fl: Fleet) -> DataFrame:
@@ -59,7 +58,7 @@ def patches_selected(fl: Fleet) -> DataFrame:
                                         F.lit(True).alias("_has"))
     j = rules.join(latest, (rules.deployment == latest.deployment) & (F.col("r.step") == latest.step)
                    & (F.col("r.key") == latest.key), "left").drop(latest.deployment)
-    default = F.expr("element_at(filter(inputs, x -> x.step = r.step and x.key = r.key), 1).default_value")
+    default = F.expr("try_element_at(filter(inputs, x -> x.step = r.step and x.key = r.key), 1).default_value")
     value = F.when(F.col("_has"), F.col("_v")).otherwise(default)
     applies = F.when(F.col("r.key") == "provider", F.col("provider_type") == F.col("r.value")) \
         .otherwise(value == F.col("r.value"))

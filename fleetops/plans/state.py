@@ -94,7 +94,7 @@ def step_results_write(spark: SparkSession, base: str) -> DataFrame:
 
 def deployment_vars(fl: Fleet) -> DataFrame:
     """(deployment, token, value): current ``<recipe>.vars.<TOKEN>`` values of each deployment."""
-    state = compact_state(kv_writes(fl))
+    state = compact_state(kv_writes(fl).where(F.col("kv_key").contains(".vars.")))
     dep = fl.deployments.select("deployment", "recipe")
     j = state.join(dep, "deployment")
     prefix = F.concat(F.col("recipe"), F.lit(".vars."))
@@ -138,7 +138,7 @@ def render(body, bindings):
 def render_templates(spark: SparkSession, base: str) -> DataFrame:
     """Each deployment's template rendered with its stored variables, plus base64."""
     fl = Fleet(spark, base)
-    tpl = fl.distinct("yaml_files").where(F.col("kind") == "template").select("file_id", "deployment", "body")
+    tpl = fl.distinct("yaml_files", F.col("kind") == "template").select("file_id", "deployment", "body")
     binds = deployment_vars(fl).where(F.col("value").isNotNull()).groupBy("deployment").agg(
         F.array_sort(F.collect_list(F.struct("token", "value"))).alias("_b"))
     j = tpl.join(binds, "deployment", "left")

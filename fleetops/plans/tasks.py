@@ -22,7 +22,7 @@ def budget_of(task):
 
 
 def task_outcomes(fl: Fleet) -> DataFrame:
-    attempts = fl.distinct("task_attempts").where(F.col("task").isin(list(RETRY_BUDGETS)))
+    attempts = fl.distinct("task_attempts", F.col("task").isin(list(RETRY_BUDGETS)))
     return classify(attempts, ["deployment", "session_id", "task"], ["attempt_at", "attempt_id"], "ok",
                     budget_of(F.col("task")))
 

@@ -19,7 +19,7 @@ SKIP_TAGS = r"\[(Disruptive|Flaky|Slow|Feature:.*)\]"
 
 
 def results_of(fl: Fleet, action: str) -> DataFrame:
-    return fl.distinct("action_results").where(F.col("action") == action)
+    return fl.distinct("action_results", F.col("action") == action)
 
 
 def leaders(probes: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field: a double-quoted text where '""' stands for a quote, or bare text.
-CSV_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-CSV_LINE = rf"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*$"
+# Possessive, so that long fields are read in a loop and not by recursion.
+CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+CSV_LINE = rf"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+$"
 CSV_CELL = rf"(?:^|,)({CSV_FIELD})"
 
 LISTING_COLUMNS = ["dump_id", "deployment", "kind", "collected_at", "record_no", "resource_id", "name", "arch"]

@@ -15,16 +15,12 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import yaml
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-try:
-    import yaml
-    _LOADER = getattr(yaml, "CSafeLoader", None) or yaml.SafeLoader
-except ImportError:
-    yaml = None
-    _LOADER = None
+_LOADER = getattr(yaml, "CSafeLoader", None) or yaml.SafeLoader
 
 # Ship this module's functions to Python workers by value, so executors need
 # PyYAML but not an installed copy of this package.
@@ -34,9 +30,18 @@ DOC_SCHEMA = ("file_id bigint, deployment string, kind string, path string, doc_
               "json string, ok boolean, error string")
 
 
+def _text_keys(doc):
+    """Mapping keys that JSON cannot hold, such as dates, as text."""
+    if isinstance(doc, dict):
+        key = lambda k: k if k is None or isinstance(k, (str, int, float)) else \
+            k.isoformat() if hasattr(k, "isoformat") else str(k)
+        return {key(k): _text_keys(v) for k, v in doc.items()}
+    return [_text_keys(v) for v in doc] if isinstance(doc, list) else doc
+
+
 def _to_json(doc) -> str:
-    # Dates and times become ISO text; mapping keys become text as JSON requires.
-    return json.dumps(doc, default=lambda o: o.isoformat() if hasattr(o, "isoformat") else str(o),
+    # Dates and times become ISO text.
+    return json.dumps(_text_keys(doc), default=lambda o: o.isoformat() if hasattr(o, "isoformat") else str(o),
                       allow_nan=False)
 
 
@@ -45,8 +50,6 @@ def parse_yaml_stream(body: str | None) -> tuple[list[str], str | None]:
 
     A file that fails anywhere yields no documents and a non-empty error.
     """
-    if yaml is None:
-        return [], "PyYAML is not installed"
     if body is None:
         return [], "empty body"
     try:
