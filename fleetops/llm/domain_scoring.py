@@ -82,8 +82,10 @@ def pair_losses(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def domain_scores(docs: DataFrame, vocabulary: Vocabulary, losses: DataFrame) -> DataFrame:
     """Add n_words, target_loss, background_loss and score to documents with a ``text``."""
     table = np.zeros((VOCABULARY**2, 2), np.float32)
-    known = losses.toPandas()
-    table[known["pair"]] = known[["target", "background"]]
+    known = losses.select(F.col("pair").cast("int"), F.col("target").cast("float"), F.col("background").cast("float"))
+    for part in known.toArrow().to_batches():
+        pair, *both = (part.column(i).to_numpy() for i in range(3))
+        table[pair] = np.column_stack(both)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table))
 
     @F.pandas_udf("n_words long, target_loss double, background_loss double")

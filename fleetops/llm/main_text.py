@@ -17,14 +17,13 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetops.llm.common import corpus_table
 
-LABELLED_PAGES = 1000  # at most so many pages with a marked article set the weights
 INSIDE_COST = 0.01  # of a tag that is as common in articles as around them
 UNKNOWN_COST = 0.5
 OUTSIDE_COST = 100.0  # per unit of log-odds
@@ -40,7 +39,10 @@ notice notices menu nav navbar navigation breadcrumb breadcrumbs sidebar footer
 related share sharing social newsletter subscribe popup modal widget complementary contentinfo search""".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
 strike strong sub sup time tt u var wbr img""".split())
+BLOCKS = frozenset("""html body main article section div p h1 h2 h3 h4 h5 h6 hgroup address blockquote pre ul ol li dl dt dd
+figure figcaption picture video audio table caption thead tbody tfoot tr td th fieldset details summary""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+KNOWN = frozenset(end + t for t in INLINE | BLOCKS | EMPTY for end in ("", "/"))
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -68,8 +70,8 @@ def page_tokens(page: str) -> Iterator[tuple[str, str]]:
             yield "", m[0]
 
 
-def tag_weights(pages: list[str]) -> dict[str, float]:
-    """Cost of each tag (negative) by how often it lies inside and outside the marked articles."""
+def tag_counts(pages: Iterable[str]) -> tuple[Counter, Counter]:
+    """How often each tag lies inside and outside the marked articles."""
     inside, outside = Counter(), Counter()
     for page in pages:
         within = False
@@ -80,7 +82,12 @@ def tag_weights(pages: list[str]) -> dict[str, float]:
             elif tag:
                 within = within and tag != "/article"
                 (inside if within else outside)[tag] += 1
-    odds = {t: math.log((inside[t] + 1) / (outside[t] + 1)) for t in inside | outside}
+    return inside, outside
+
+
+def tag_weights(inside: dict[str, int], outside: dict[str, int]) -> dict[str, float]:
+    """Cost of each tag, as a negative score."""
+    odds = {t: math.log((inside.get(t, 0) + 1) / (outside.get(t, 0) + 1)) for t in {*inside, *outside}}
     return {t: -INSIDE_COST if o >= 0 else OUTSIDE_COST * o for t, o in odds.items()}
 
 
@@ -109,8 +116,17 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of each row's ``html``."""
-    labelled = pages.where(F.col("html").ilike("%<article%")).orderBy(F.xxhash64("html")).select("html")
-    weights = tag_weights([r.html for r in labelled.limit(LABELLED_PAGES).collect()])
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            inside, outside = tag_counts(batch["html"])
+            tags = sorted({*inside, *outside} & KNOWN)
+            yield pd.DataFrame({"tag": tags, "inside": [inside[t] for t in tags], "outside": [outside[t] for t in tags]})
+
+    # All labelled pages count; the driver gets a row for each standard tag at most.
+    counts = pages.where(F.col("html").ilike("%<article%")).select("html").mapInPandas(
+        count, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside")).collect()
+    weights = tag_weights({r[0]: r[1] for r in counts}, {r[0]: r[2] for r in counts})
 
     @F.pandas_udf("string")
     def extract(column: pd.Series) -> pd.Series:

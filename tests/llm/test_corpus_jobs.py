@@ -197,7 +197,7 @@ def test_main_text():
     """An invented page with an advert inside the article and comments after it."""
     article = "<h1>A &amp; B</h1><p>one\n two <b>three</b><br>four<div class='ad'>buy <div>now</div></div><p>" + "word " * 30
     page = f"<title>T</title><nav>menu</nav><p>notice</p><article>{article}</article><div id=comments><p>{'no ' * 99}</div>"
-    weights = main_text.tag_weights([page] * 20)
+    weights = main_text.tag_weights(*main_text.tag_counts([page] * 20))
     assert main_text.main_text(page, weights) == "A & B\n\none two three four\n\n" + " ".join(["word"] * 30)
     assert [main_text.main_text(x, weights) for x in (None, "", "<p>", "<!-- open", "<script>x")] == [""] * 5
 
