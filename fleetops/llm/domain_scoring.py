@@ -106,6 +106,7 @@ def domain_report(spark: SparkSession, base: str) -> DataFrame:
     docs = corpus_table(spark, base, "documents").select("doc_id", "text")
     good = corpus_table(spark, base, "labels").groupBy("doc_id").agg(
         F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("is_target"))
-    labelled = docs.join(good, "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
+    # Labels grow with the corpus, so they are merged in at every size and never sent to all tasks.
+    labelled = docs.join(good.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
     vocabulary = frequent_words(docs)
     return domain_scores(docs, vocabulary, pair_losses(labelled, vocabulary)).drop("text")
