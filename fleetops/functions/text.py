@@ -59,3 +59,8 @@ def base64_text(text: Column) -> Column:
 def joined_sorted(values: Column, sep: str) -> Column:
     """Sort an array of strings as text and join it with ``sep``."""
     return F.array_join(F.array_sort(values), sep)
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour of a timestamp, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

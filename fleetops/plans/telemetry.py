@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.logs import parse_line
-from ..functions.text import strip_ansi
+from ..functions.text import strip_ansi, utc_hour
 from ..session import job_dir
 from ..sources.results import write_table
 from .fleet import Fleet
@@ -34,7 +34,7 @@ def parse_logs(spark: SparkSession, base: str) -> DataFrame:
 def log_level_counts(spark: SparkSession, base: str) -> DataFrame:
     """Parsed log lines per deployment, level and UTC hour."""
     p = parse_logs(spark, base)
-    return p.groupBy("deployment", "level", F.date_trunc("hour", "received_at").alias("hour")).agg(
+    return p.groupBy("deployment", "level", utc_hour(F.col("received_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(~F.col("parsed"), 1)).alias("unparsed"))
 
 

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from fleetops.functions.text import is_json_object
+from fleetops.functions.text import is_json_object, utc_hour
 from fleetops.plans.config import ISO_TIME, flatten_leaves
 from fleetops.sources.listings import resource_listing_rows
 from fleetops.sources.results import read_results, write_results
@@ -53,3 +53,13 @@ def test_backup_times_with_fractions(spark):
     got = spark.createDataFrame([(x,) for x in texts], "t string").select(
         F.when(t.rlike(ISO_TIME), t.try_cast("timestamp")).isNotNull().alias("ok")).collect()
     assert [r.ok for r in got] == [True, True, False, False]
+
+
+def test_hours_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        row = spark.sql("SELECT timestamp_seconds(7265) AS t").select(F.unix_seconds(utc_hour(F.col("t"))).alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.s == 7200
