@@ -42,17 +42,14 @@ def _bucket_of(col: str, bucket: str) -> Column:
     return F.date_trunc("hour", F.col(col)) if bucket == "1 hour" else F.window(F.col(col), bucket).start
 
 
-def collapse_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                     bucket: str = "1 hour") -> DataFrame:
-    """Drop each row whose ``value`` repeats the previous row's, NULL-safely.
-
-    Like ``uniq`` without ``sort``: A, A, B, A gives A, B, A.  The first row
-    of every group is kept, a leading NULL included.  Idempotent.
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                  bucket: str = "1 hour") -> DataFrame:
+    """Add ``out``: a struct with the previous row's ``value`` as ``v``, or NULL for the first row of a group.
 
     To keep a busy key from landing in one task, rows are cut into time
     buckets of the first order column.  The previous row is found within a
-    (key, bucket); the first row of a bucket is compared with the last value
-    of the key's previous bucket, taken from a small per-bucket table.
+    (key, bucket); the first row of a bucket takes the last value of the
+    key's previous bucket from a small per-bucket table.
     """
     keys = list(keys)
     d = df.withColumn("_b", _bucket_of(order[0], bucket))
@@ -64,10 +61,19 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
                         F.lag(F.struct(F.col("_l.v").alias("v")), 1).over(wc).alias("_carry"))
     # Keys may be NULL (a unit-less application), so they are matched NULL-safely.
     cond = [marked[k].eqNullSafe(carry[f"_k{i}"]) for i, k in enumerate(keys)] + [marked["_b"].eqNullSafe(carry["_cb"])]
-    joined = marked.join(carry, cond, "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    keep = prev.isNull() | ~prev["v"].eqNullSafe(F.col(value))
-    return joined.where(keep).select(*df.columns)
+    return marked.join(carry, cond, "left").select(*df.columns, F.coalesce("_prev", "_carry").alias(out))
+
+
+def collapse_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                     bucket: str = "1 hour") -> DataFrame:
+    """Drop each row whose ``value`` repeats the previous row's, NULL-safely.
+
+    Like ``uniq`` without ``sort``: A, A, B, A gives A, B, A.  The first row
+    of every group is kept, a leading NULL included.  Idempotent.
+    """
+    rows = with_previous(df, keys, order, value, "_before", bucket)
+    keep = F.col("_before").isNull() | ~F.col("_before.v").eqNullSafe(F.col(value))
+    return rows.where(keep).select(*df.columns)
 
 
 def state_as_of(

@@ -28,16 +28,13 @@ def retention_split(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return marked.select(*df.columns, F.when(F.col("_kept"), "kept").otherwise("expired").alias("status"))
 
 
-def retry_outcomes(
-    attempts: DataFrame, keys: Sequence[str], order: Sequence[str], ok: str, budget: Column
+def attempts_until_success(
+    attempts: DataFrame, keys: Sequence[str], order: Sequence[str], ok: str, **carried: Column
 ) -> DataFrame:
-    """Classify each attempt history under a retry budget.
+    """One row per attempt history: ``n_attempts``, and ``needed``, the number of its first ok attempt.
 
-    A budget of N allows N+1 attempts.  'succeeded' when one of the first N+1
-    attempts is ok; 'exhausted' when N+1 attempts failed; 'pending' while
-    fewer than N+1 attempts exist.  ``attempts`` is the first ok attempt
-    number, N+1, or the number of attempts so far.  ``budget`` is a column of
-    ``attempts``; a NULL ok counts as a failure.
+    ``needed`` is NULL while no attempt succeeded; a NULL ok counts as a
+    failure.  ``carried`` columns are constant within a history.
     """
     keys = list(keys)
     at = F.struct(*[F.col(c) for c in order])
@@ -45,9 +42,9 @@ def retry_outcomes(
     # Grouped aggregates only, each combined per task before the shuffle: the
     # first ok attempt, then how many attempts precede it.
     agg = attempts.groupBy(*keys).agg(
-        F.first(budget).alias("budget"),
+        *[F.first(c).alias(name) for name, c in carried.items()],
         F.min(F.when(is_ok, at)).alias("_ok_at"),
-        F.count(F.lit(1)).alias("_count"),
+        F.count(F.lit(1)).alias("n_attempts"),
     )
     firsts = agg.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_ok_at").where(
         F.col("_ok_at").isNotNull())
@@ -55,20 +52,34 @@ def retry_outcomes(
     before = attempts.join(firsts, cond).where(at < F.col("_ok_at")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_before"))
     bcond = [agg[k].eqNullSafe(before[k]) for k in keys]
-    agg = agg.join(before, bcond, "left").select(
-        *[agg[k] for k in keys], "budget", "_count",
-        F.when(F.col("_ok_at").isNotNull(), F.coalesce(F.col("_before"), F.lit(0)) + 1).alias("_ok_n"))
+    return agg.join(before, bcond, "left").select(
+        *[agg[k] for k in keys], *carried, "n_attempts",
+        F.when(F.col("_ok_at").isNotNull(), F.coalesce(F.col("_before"), F.lit(0)) + 1).alias("needed"))
+
+
+def retry_outcomes(
+    attempts: DataFrame, keys: Sequence[str], order: Sequence[str], ok: str, budget: Column
+) -> DataFrame:
+    """Classify each attempt history under a retry budget.
+
+    A budget of N allows N+1 attempts.  'succeeded' when one of the first N+1
+    attempts is ok; 'exhausted' when N+1 attempts failed; 'pending' while
+    fewer than N+1 attempts exist.  ``attempts`` is the first ok attempt
+    number, N+1, or the number of attempts so far.  ``budget`` is a column of
+    ``attempts``; a NULL ok counts as a failure.
+    """
+    rows = attempts_until_success(attempts, keys, order, ok, budget=budget)
     allowed = F.col("budget") + 1
-    agg = agg.withColumn("_first_ok", F.when(F.col("_ok_n") <= allowed, F.col("_ok_n")))
+    rows = rows.withColumn("_first_ok", F.when(F.col("needed") <= allowed, F.col("needed")))
     outcome = (
         F.when(F.col("_first_ok").isNotNull(), "succeeded")
-        .when(F.col("_count") >= allowed, "exhausted")
+        .when(F.col("n_attempts") >= allowed, "exhausted")
         .otherwise("pending")
     )
     tries = (
         F.when(F.col("_first_ok").isNotNull(), F.col("_first_ok"))
-        .when(F.col("_count") >= allowed, allowed)
-        .otherwise(F.col("_count"))
+        .when(F.col("n_attempts") >= allowed, allowed)
+        .otherwise(F.col("n_attempts"))
     )
-    return agg.select(*keys, F.col("budget").cast("int").alias("budget"), outcome.alias("outcome"),
-                      tries.cast("bigint").alias("attempts"))
+    return rows.select(*keys, F.col("budget").cast("int").alias("budget"), outcome.alias("outcome"),
+                       tries.cast("bigint").alias("attempts"))

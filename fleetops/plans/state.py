@@ -70,19 +70,36 @@ RESULT_SCHEMA = ("deployment string, phase string, message string, return_code i
                  "is_complete boolean, step string")
 
 
-def step_results(writes: DataFrame) -> DataFrame:
-    """Latest result message per (deployment, step, phase) with its return code."""
+def result_writes(writes: DataFrame) -> DataFrame:
+    """Writes of ``recipe.step.phase.result`` keys, with the step and phase they name."""
     parts = F.split("kv_key", r"\.")
-    res = writes.where((F.size(parts) == 4) & (F.try_element_at(parts, F.lit(4)) == "result")).select(
+    return writes.where((F.size(parts) == 4) & (F.try_element_at(parts, F.lit(4)) == "result")).select(
         "deployment", F.try_element_at(parts, F.lit(2)).alias("step"),
         F.try_element_at(parts, F.lit(3)).alias("phase"),
         "ts", "op_id", F.col("kv_value").alias("message"))
-    last = latest_per_key(res, ["deployment", "step", "phase"], ["ts", "op_id"])
+
+
+def step_results(writes: DataFrame) -> DataFrame:
+    """Latest result message per (deployment, step, phase) with its return code."""
+    last = latest_per_key(result_writes(writes), ["deployment", "step", "phase"], ["ts", "op_id"])
     rc = F.when(F.col("message").startswith("Failed"), 1).otherwise(0)
     return last.select("deployment", "step", "phase", "message", rc.alias("return_code"),
                        ((rc == 0) & F.col("message").isNotNull()).alias("is_complete"))
 
 
+def deployment_step_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """When each step's settings were last entered, when its last result was written, and the seconds between."""
+    fl = Fleet(spark, base)
+    entered = fl.table("step_settings").select("deployment", "step", F.col("entered_at").alias("entered"),
+                                               F.lit(None).cast("timestamp").alias("written"))
+    results = result_writes(kv_writes(fl)).select("deployment", "step", F.lit(None).cast("timestamp").alias("entered"),
+                                                  F.col("ts").alias("written"))
+    # '_options' holds settings of the whole deployment.
+    times = entered.unionByName(results).where(F.col("step") != "_options").groupBy("deployment", "step").agg(
+        F.max("entered").alias("settings_at"), F.max("written").alias("result_at"))
+    return times.withColumn("seconds", (F.unix_micros("result_at") - F.unix_micros("settings_at")) / 1e6)
+
+
 def step_results_write(spark: SparkSession, base: str) -> DataFrame:
     """Write the latest step result records as JSON partitioned by step and read them back."""
     results = step_results(kv_writes(Fleet(spark, base)))

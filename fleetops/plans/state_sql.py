@@ -88,3 +88,14 @@ SELECT DISTINCT file_id, deployment, unnest(list_concat(
   regexp_extract_all(rendered, '\\{{\\{{ ([A-Z0-9_]+) \\}}\\}}', 1))) AS token
 FROM rendered
 """
+DEPLOYMENT_STEP_TIMELINE_SQL = """
+WITH entered AS (
+  SELECT deployment, step, max(entered_at) AS settings_at FROM step_settings WHERE step <> '_options' GROUP BY ALL),
+results AS (
+  SELECT deployment, split_part(kv_key, '.', 2) AS step, max(ts) AS result_at FROM kv_log
+  WHERE op = 'set' AND regexp_full_match(kv_key, '[^.]*[.][^.]*[.][^.]*[.]result') AND split_part(kv_key, '.', 2) <> '_options'
+  GROUP BY ALL)
+SELECT coalesce(e.deployment, r.deployment) AS deployment, coalesce(e.step, r.step) AS step, settings_at, result_at,
+       (epoch_us(result_at) - epoch_us(settings_at)) / 1e6 AS seconds
+FROM entered e FULL JOIN results r ON e.deployment IS NOT DISTINCT FROM r.deployment AND e.step = r.step
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.logs import parse_line
 from ..functions.text import strip_ansi, utc_hour
+from ..operators.compaction import with_previous
 from ..session import job_dir
 from ..sources.results import write_table
 from .fleet import Fleet
@@ -98,6 +99,25 @@ def scrape_gaps(spark: SparkSession, base: str) -> DataFrame:
                       (expected - F.col("_n")).alias("missing"))
 
 
+def metric_rate_per_window(spark: SparkSession, base: str) -> DataFrame:
+    """Increase of each counter series per 30-second window, with counter resets handled.
+
+    A sample adds its difference from the previous one, or its whole value if
+    the counter started again.  Gaps lose nothing: the step after one counts in full.
+    """
+    # NaN compares greater than infinity, so the upper bound removes both.
+    usable = F.col("metric").endswith("_total") & (F.col("value") >= 0) & (F.col("value") < float("inf"))
+    samples = Fleet(spark, base).distinct("metric_samples", usable).select("target_id", "metric", "ts", "sample_id", "value")
+    steps = with_previous(samples, ["target_id", "metric"], ["ts", "sample_id"], "value", "before").where(
+        F.col("before").isNotNull())
+    reset = F.col("value") < F.col("before.v")
+    step = F.when(reset, F.col("value")).otherwise(F.col("value") - F.col("before.v"))
+    agg = steps.groupBy("target_id", "metric", F.window("ts", WINDOW).alias("w")).agg(
+        F.sum(step).alias("increase"), F.count(F.when(reset, 1)).alias("resets"))
+    return agg.select("target_id", "metric", F.col("w.start").alias("window_start"), "increase",
+                      (F.col("increase") / WINDOW_SECONDS).alias("rate"), "resets")
+
+
 def stale_series(spark: SparkSession, base: str) -> DataFrame:
     """Series with no sample in the five minutes before the newest sample of the table."""
     s = Fleet(spark, base).table("metric_samples")

@@ -73,3 +73,14 @@ FROM (SELECT DISTINCT * FROM metric_samples)
 WHERE metric = 'up' AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')
 GROUP BY target_id
 """
+METRIC_RATE_PER_WINDOW_SQL = """
+WITH s AS (
+  SELECT DISTINCT sample_id, target_id, metric, ts, value FROM metric_samples
+  WHERE ends_with(metric, '_total') AND value >= 0 AND NOT regexp_matches(CAST(value AS VARCHAR), '(?i)nan|inf')),
+steps AS (SELECT *, lag(value) OVER (PARTITION BY target_id, metric ORDER BY ts, sample_id) AS before FROM s)
+SELECT target_id, metric, time_bucket(INTERVAL 30 SECOND, ts) AS window_start,
+       sum(CASE WHEN value < before THEN value ELSE value - before END) AS increase,
+       sum(CASE WHEN value < before THEN value ELSE value - before END) / 30 AS rate,
+       count(*) FILTER (WHERE value < before) AS resets
+FROM steps WHERE before IS NOT NULL GROUP BY ALL
+"""

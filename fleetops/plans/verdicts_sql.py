@@ -99,3 +99,18 @@ SELECT deployment, session_id, task, arg_min(attempt_at, (attempt_at, attempt_id
        arg_min(attempt_id, (attempt_at, attempt_id)) AS attempt_id
 FROM (SELECT DISTINCT * FROM task_attempts) WHERE ok GROUP BY ALL
 """
+ADDON_RETRY_PRESSURE_SQL = """
+WITH attempts AS (
+  SELECT *, row_number() OVER (PARTITION BY deployment, session_id, task ORDER BY attempt_at, attempt_id) AS no
+  FROM (SELECT DISTINCT attempt_id, deployment, session_id, task, attempt_at, ok FROM task_attempts)),
+needs AS (SELECT deployment, session_id, task, min(no) FILTER (WHERE ok) AS need FROM attempts GROUP BY ALL),
+budgets(task, budget) AS (VALUES ('pkg-init', 5), ('pod-wait', 10), ('repo-init', 30), ('repo-pod-wait', 120)),
+ranked AS (
+  SELECT *, count(need) OVER (PARTITION BY task ORDER BY need NULLS FIRST) AS upto,
+         count(need) OVER (PARTITION BY task) AS total FROM needs)
+SELECT r.task, b.budget, count(*) AS histories, count(need) AS succeeded,
+       CASE WHEN b.budget IS NOT NULL THEN count(*) FILTER (WHERE need > b.budget + 1) END AS over_budget,
+       min(need) FILTER (WHERE 100 * upto >= 50 * total) AS p50, min(need) FILTER (WHERE 100 * upto >= 90 * total) AS p90,
+       min(need) FILTER (WHERE 100 * upto >= 99 * total) AS p99, max(need) AS max_attempts
+FROM ranked r LEFT JOIN budgets b ON r.task = b.task GROUP BY r.task, b.budget
+"""
