@@ -11,13 +11,14 @@ from ..operators.readiness import judge, required_apps
 from ..session import cut_lineage
 from ..sources import status as st
 from ..sources.tables import distinct_rows, read_table
+from ..sources.yaml_docs import yaml_document_rows
 
 
 class Fleet:
     """Lazily built DataFrames over the fleet tables below ``base``.
 
     Each property is a plan, not a materialized result, except the narrow
-    current-snapshot table; Spark reuses identical exchanges when one job
+    current-snapshot table and the parsed YAML documents; Spark reuses identical exchanges when one job
     refers to a property twice.
     """
 
@@ -41,6 +42,15 @@ class Fleet:
     def deployments(self) -> DataFrame:
         return self.table("deployments")
 
+    @cached_property
+    def documents(self) -> DataFrame:
+        """Every YAML document of the collected files except templates.
+
+        Parsed once and written to the shared checkpoint folder, however many
+        parts of a job read it.
+        """
+        return cut_lineage(yaml_document_rows(self.table("yaml_files").where(F.col("kind") != "template")))
+
     @cached_property
     def snapshots(self) -> DataFrame:
         return self.table("status_snapshots")

@@ -81,7 +81,7 @@ def recipe_deploy_plan(spark: SparkSession, base: str) -> DataFrame:
     """
     fl = Fleet(spark, base)
     out = job_dir(spark, "recipe_deploy_plan", base)
-    write_table(topology.documents(fl).where(~F.col("ok")), f"{out}/unreadable_yaml")
+    write_table(fl.documents.where(~F.col("ok")), f"{out}/unreadable_yaml")
     write_table(settings.violations(fl), f"{out}/violations")
     viol = spark.read.parquet(f"{out}/violations")
     apps, edges = topology.effective_topology(fl)

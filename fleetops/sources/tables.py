@@ -19,6 +19,7 @@ SCHEMAS = {
         options_whitelist array<struct<application: string, option: string>>,
         desired_resources array<struct<kind: string, name: string>>,
         pool_target int, image_releases array<string>""",
+    "charms": "charm string, endpoints array<struct<name: string, interface: string>>",
     "deployments": """
         deployment_id bigint, deployment string, controller string, model string, recipe string,
         provider_type string, cloud string, region string, created_at timestamp""",
