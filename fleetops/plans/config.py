@@ -42,8 +42,9 @@ def yaml_document_rows_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def docs_of_kind(fl: Fleet, kind: str) -> DataFrame:
+    """Documents of one kind of file, parsed once and written, with their file's host and time."""
     files = fl.table("yaml_files").where(F.col("kind") == kind)
-    docs = yaml_document_rows(files)
+    docs = cut_lineage(yaml_document_rows(files))
     meta = files.select("file_id", "host", "collected_at").dropDuplicates(["file_id"])
     return docs.join(meta, "file_id")
 
