@@ -74,17 +74,18 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
 
 def _with_vectors(rows: DataFrame) -> DataFrame:
     """Add the estimation group (lang, unit) and the transformed statistic vector x0, x1, x2."""
+    # Both tables have a row per group.  Written, their size is known, so Spark can join them without a shuffle of the documents.
     fit = ~F.col("base_failed")
-    sizes = rows.where(fit).groupBy("lang", "source").agg(F.count("*").alias("n")).select(
-        F.col("lang").alias("_l"), F.col("source").alias("_s"), (F.col("n") >= MIN_GROUP).alias("own"))
+    sizes = stored(rows.where(fit).groupBy("lang", "source").agg(F.count("*").alias("n")).select(
+        F.col("lang").alias("_l"), F.col("source").alias("_s"), (F.col("n") >= MIN_GROUP).alias("own")), "quality-groups")
     rows = rows.join(sizes, F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")),
                      "left").drop("_l", "_s")
     own = F.coalesce("own", F.lit(False))
     unit = F.struct("lang", own.alias("own"), F.when(own, F.col("source")).alias("source"))
     rows = rows.withColumn("unit", F.to_json(unit)).drop("own")
     sums = ["word_chars", "n_capitals", "n_marks"]
-    means = rows.where(fit).groupBy("unit").agg(*[
-        (F.sum(c) / F.sum("n_words")).alias(f"m{i}") for i, c in enumerate(sums)])
+    means = stored(rows.where(fit).groupBy("unit").agg(*[
+        (F.sum(c) / F.sum("n_words")).alias(f"m{i}") for i, c in enumerate(sums)]), "quality-means")
     rows = rows.join(means, "unit", "left")
     share = lambda i, c: (F.col(c) + SMOOTHING_WORDS * F.col(f"m{i}")) / (F.col("n_words") + SMOOTHING_WORDS)
     return rows.withColumns({f"x{i}": F.log(share(i, c) + 0.01) for i, c in enumerate(sums)}).drop("m0", "m1", "m2")
