@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import joined_sorted
+from ..functions.text import joined_sorted, utc_hour
 from ..operators.compaction import collapse_repeats, latest_per_key
 from ..sources import status as st
 from .fleet import Fleet
@@ -185,20 +185,17 @@ def readiness_timeline(spark: SparkSession, base: str) -> DataFrame:
     end; a running sum over the small (hour, verdict) table gives the counts.
     """
     fl = Fleet(spark, base)
-    def hour(c):
-        return F.date_trunc("hour", c)
-
-    span = fl.snapshots.agg(hour(F.min("taken_at")).alias("h0"), hour(F.max("taken_at")).alias("h1"))
-    h0 = fl.snapshots.select(hour(F.min("taken_at"))).scalar()
-    h1 = fl.snapshots.select(hour(F.max("taken_at"))).scalar()
+    span = fl.snapshots.agg(utc_hour(F.min("taken_at")).alias("h0"), utc_hour(F.max("taken_at")).alias("h1"))
+    h0 = fl.snapshots.select(utc_hour(F.min("taken_at"))).scalar()
+    h1 = fl.snapshots.select(utc_hour(F.max("taken_at"))).scalar()
 
     # Verdict after the last parseable snapshot of each (deployment, hour).
     per_hour = latest_per_key(
-        fl.snapshot_verdicts.select("deployment", hour(F.col("taken_at")).alias("hour"), "taken_at",
+        fl.snapshot_verdicts.select("deployment", utc_hour(F.col("taken_at")).alias("hour"), "taken_at",
                                     "snapshot_id", "verdict"),
         ["deployment", "hour"], ["taken_at", "snapshot_id"],
     ).select("deployment", "hour", "verdict")
-    created = fl.deployments.select("deployment", hour(F.col("created_at")).alias("c"))
+    created = fl.deployments.select("deployment", utc_hour(F.col("created_at")).alias("c"))
     events = per_hour.join(created, "deployment")
     # The state at creation (or at the first hour of the period) is that of the
     # latest snapshot hour not after it; later snapshot hours are changes.
