@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 
 def required_apps(deployments: DataFrame, recipes: DataFrame) -> DataFrame:
-    """(deployment, pos, app) for every required application, in list order.
-
-    The recipe table is a catalogue of a few rows, broadcast when its size
-    check allows.
-    """
+    """(deployment, pos, app) for every required application, in list order."""
     req = deployments.select("deployment", "recipe").join(
         recipes.select("recipe", "required_apps"), "recipe", "left")
     return req.select("deployment", F.posexplode_outer("required_apps").alias("pos", "app"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import missing_text
 from ..operators.compaction import latest_per_key
+from ..session import job_dir
+from ..sources.results import kept_table
 from .fleet import Fleet
 
 VIOLATION_COLUMNS = ["deployment", "rule", "step", "key", "severity", "value"]
@@ -110,8 +112,11 @@ def violations(fl: Fleet) -> DataFrame:
 
 
 def validate_settings(spark: SparkSession, base: str) -> DataFrame:
-    """Audit settings against recipes: choices, required values, length, clouds, options."""
-    return violations(Fleet(spark, base))
+    """Audit settings against recipes: choices, required values, length, clouds, options.
+
+    The violations are written to the job's quarantine table.
+    """
+    return kept_table(violations(Fleet(spark, base)), f"{job_dir(spark, 'validate_settings', base)}/violations")
 
 
 def settings_distribution(spark: SparkSession, base: str) -> DataFrame:

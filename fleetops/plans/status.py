@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from ..functions.text import joined_sorted, utc_hour
 from ..operators.compaction import collapse_repeats, latest_per_key
+from ..session import job_dir
 from ..sources import status as st
+from ..sources.results import kept_table
 from .fleet import Fleet
 
 
 def status_units(spark: SparkSession, base: str) -> DataFrame:
-    """One row per parseable snapshot, application and unit."""
-    return Fleet(spark, base).units.select(*st.UNIT_COLUMNS)
+    """One row per parseable snapshot, application and unit, kept as the table ``units`` of this job."""
+    return kept_table(Fleet(spark, base).units.select(*st.UNIT_COLUMNS), f"{job_dir(spark, 'status_units', base)}/units")
 
 
 def status_machines(spark: SparkSession, base: str) -> DataFrame:
@@ -22,8 +24,9 @@ def status_machines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_parse_errors(spark: SparkSession, base: str) -> DataFrame:
-    """Snapshots whose document is not a JSON object, once per id."""
-    return st.snapshot_parse_errors(Fleet(spark, base).snapshots)
+    """Snapshots whose document is not a JSON object, once per id, written to the job's quarantine table."""
+    return kept_table(st.snapshot_parse_errors(Fleet(spark, base).snapshots),
+                      f"{job_dir(spark, 'snapshot_parse_errors', base)}/quarantine")
 
 
 def unit_status_latest(units: DataFrame) -> DataFrame:

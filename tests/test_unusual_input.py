@@ -7,7 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from fleetops.functions.text import is_json_object, utc_hour
+from fleetops.plans import settings, status
 from fleetops.plans.config import ISO_TIME, flatten_leaves
+from fleetops.session import job_dir
 from fleetops.sources.listings import resource_listing_rows
 from fleetops.sources.results import read_results, write_results
 from fleetops.sources.yaml_docs import parse_yaml_stream
@@ -63,3 +65,12 @@ def test_hours_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row.s == 7200
+
+
+def test_kept_tables_read_back(spark, odd):
+    for job, run, table in [("status_units", status.status_units, "units"),
+                            ("snapshot_parse_errors", status.snapshot_parse_errors, "quarantine"),
+                            ("validate_settings", settings.validate_settings, "violations")]:
+        rows = run(spark, odd)
+        kept = spark.read.parquet(f"{job_dir(spark, job, odd)}/{table}")
+        assert rows.count() > 0 and rows.exceptAll(kept).isEmpty() and kept.exceptAll(rows).isEmpty()
