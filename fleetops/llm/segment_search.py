@@ -37,31 +37,40 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, vector id, score) of the k best vectors of a block for each query; whole-number input."""
     out = []
+    # Whole numbers below 2^53 are exact as doubles, which multiply much faster.
+    largest = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * queries.shape[1]
+    kind, lowest = (np.float64, -np.inf) if largest < 2**53 else (np.int64, -np.iinfo(np.int64).max)
     levels = [(segment_statistics(queries.astype(float), n), segment_statistics(vectors.astype(float), n))
               for n in SEGMENTS]
     lengths = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
+    queries, vectors = queries.astype(kind), vectors.astype(kind)
     for low in range(0, len(queries), QUERIES_AT_ONCE):
-        q, own = queries[low:low + QUERIES_AT_ONCE], query_ids[low:low + QUERIES_AT_ONCE]
+        part = slice(low, low + QUERIES_AT_ONCE)
+        q, own = queries[part], query_ids[part]
         slack = 1e-9 * np.sqrt((q.astype(float) ** 2).sum(axis=1))[:, None] * lengths[None, :] + 1e-6
-        bound = levels[0][0][low:low + QUERIES_AT_ONCE] @ levels[0][1].T + slack
-        bound[own[:, None] == ids[None, :]] = -np.inf
-        # The k highest bounds give k real scores; nothing below the least of them can matter.
-        if len(ids) > k:
-            first = np.argpartition(-bound, k - 1, axis=1)[:, :k]
-            floor = np.einsum("ikd,id->ik", vectors[first], q).astype(float)
-            floor[np.take_along_axis(bound, first, axis=1) == -np.inf] = -np.inf
-            floor = floor.min(axis=1)
-        else:
-            floor = np.full(len(q), -np.inf)
-        i, j = np.nonzero((bound >= floor[:, None]) & (bound > -np.inf))
-        for of_queries, of_vectors in levels[1:]:
-            finer = np.einsum("nd,nd->n", of_queries[low + i], of_vectors[j]) + slack[i, j]
-            i, j = i[finer >= floor[i]], j[finer >= floor[i]]
-        score = np.einsum("nd,nd->n", q[i], vectors[j])
-        order = np.lexsort((ids[j], -score, i))
-        i, j, score = i[order], j[order], score[order]
-        place = np.arange(len(i)) - np.searchsorted(i, i)
-        out.append((own[i[place < k]], ids[j[place < k]], score[place < k]))
+        left, floor = np.arange(len(ids)), np.full(len(q), -np.inf)
+        for of_queries, of_vectors in levels:
+            bound = of_queries[part] @ of_vectors[left].T + slack[:, left]
+            bound[own[:, None] == ids[left][None, :]] = -np.inf
+            # The k highest bounds give k real scores; nothing below the least of them can matter.
+            if len(left) > k:
+                first = np.argpartition(-bound, k - 1, axis=1)[:, :k]
+                least = np.einsum("ikd,id->ik", vectors[left[first]], q).astype(float)
+                least[np.take_along_axis(bound, first, axis=1) == -np.inf] = -np.inf
+                floor = np.maximum(floor, least.min(axis=1))
+            left = left[(bound >= floor[:, None]).any(axis=0)]
+        # Vectors that survive for any of these queries are multiplied out with all of them.
+        score = q @ vectors[left].T
+        other = own[:, None] != ids[left][None, :]
+        score[~other] = lowest
+        if len(left) > k:
+            other &= score >= -np.partition(-score, k - 1, axis=1)[:, k - 1:k]
+        i, j = np.nonzero(other)
+        order = np.lexsort((ids[left[j]], -score[i, j], i))
+        i, j = i[order], j[order]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < k
+        i, j = i[best], j[best]
+        out.append((own[i], ids[left[j]], score[i, j].astype(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -77,8 +86,14 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if not len(a) or not len(b):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        width = max(max(map(len, a["vector"])), max(map(len, b["vector"])))
-        whole = lambda s: np.stack([np.pad(np.asarray(x, np.int64), (0, width - len(x))) for x in s])
+        width = max(1, max(map(len, a["vector"])), max(map(len, b["vector"])))
+
+        def whole(column: pd.Series) -> np.ndarray:
+            rows = np.zeros((len(column), width), np.int64)
+            for row, x in zip(rows, column):
+                row[:len(x)] = x
+            return rows
+
         found = best_in_block(a["vec_id"].to_numpy(), whole(a["vector"]), b["vec_id"].to_numpy(), whole(b["vector"]), k)
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
 

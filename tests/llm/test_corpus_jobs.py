@@ -111,6 +111,17 @@ def test_top_k_equals_all_products(spark, tmp_path):
     assert {tuple(r) for r in segment_search.top_k_report(spark, str(tmp_path)).collect()} == want
 
 
+@pytest.mark.parametrize("scale", [1, 10**8])  # the larger scores are not exact as doubles
+def test_best_of_a_block_with_ties(scale):
+    rng = np.random.default_rng(1)
+    ids, vectors = np.arange(700), rng.integers(-3, 4, (700, 20)) * scale + (scale > 1)
+    own, queries = ids[:90], vectors[:90]
+    want = [(i, j, s) for i, q in zip(own, queries) for s, j in sorted(
+        (-int(s), int(j)) for s, j in zip(vectors @ q, ids) if j != i)[:5]]
+    got = segment_search.best_in_block(own, queries, ids, vectors, 5)
+    assert [(i, j, -s) for i, j, s in zip(*got)] == want
+
+
 def test_private_spans(spark, tmp_path):
     """Invented addresses and numbers in awkward places."""
     texts = ["a@b.c_d@e.f a@b.c.d@e.f x@y..z 🙂c@d.e", "1.2.3.4.5.6.7.8 1.2.3.256 0001.1.1.1", None, "", "1.1." * 300,
