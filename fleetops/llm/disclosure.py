@@ -6,8 +6,8 @@ How strongly a term reveals an entity is estimated from the corpus as the pointw
 as a share of the entity's own information: 1 if the term appears nowhere else, 0 if it is independent.  Terms at
 or above the disclosure threshold are generalised to ``[term]`` in the documents that mention the entity.
 
-Copies say nothing about what a term reveals, so mentions count once per word before them, and an entity
-is only estimated if no single passage accounts for most of its mentions.
+Copies say nothing about what a term reveals, so mentions with the same text around them count once.  A term is
+judged as soon as it stands beside an entity in two different contexts.
 
 Defined results for unusual rows: a null or empty text holds nothing; repeated rows have equal spans; an empty table
 gives an empty result.  Positions count code points from 0, and ends are exclusive.
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from fleetops.llm.common import corpus_table, stored, words_of
 
 CONTEXT_WORDS, CONTEXT_CHARS = 5, 200  # on either side of a mention, whichever is less
-MIN_PASSAGES = 5  # different words before the mentions that a term shares with an entity
 DISCLOSURE = 0.8
 PUNCTUATION = ".,;:!?\"'()[]{}<>"
 
@@ -89,22 +88,18 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
             "text", F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1,
             F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))).alias("before"),
         words_of(F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT_CHARS))).alias("after"))
-    near = near.select("entity", F.coalesce(F.try_element_at("before", F.lit(-1)), F.lit("")).alias("passage"), _terms(F.concat(
+    near = near.select("entity", F.xxhash64("before", "after").alias("context"), _terms(F.concat(
         F.slice("before", F.greatest(F.size("before") - CONTEXT_WORDS + 1, F.lit(1)), CONTEXT_WORDS),
         F.slice("after", 1, CONTEXT_WORDS))).alias("terms"))
-    near = stored(near, "disclosure-mentions")
-    varied = near.groupBy("entity", "passage").count().groupBy("entity").agg(
-        F.sum("count").alias("mentions"), F.max("count").alias("most"), F.count("*").alias("passages")).where(
-        (F.col("passages") >= MIN_PASSAGES) & (2 * F.col("most") <= F.col("mentions"))).select("entity", "passages")
-    pairs = near.join(varied, "entity").select("entity", "passages", "passage", F.explode("terms").alias("term")) \
-        .distinct().groupBy("entity", "passages", "term").count().where(F.col("count") >= MIN_PASSAGES)
-    pairs = stored(pairs, "disclosure-pairs")
+    near = stored(near.dropDuplicates(["entity", "context"]), "disclosure-mentions")
+    pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").count().where("count > 1")
+    pairs = stored(pairs.join(near.groupBy("entity").agg(F.count("*").alias("contexts")), "entity"), "disclosure-pairs")
     # How often the candidates occur at all, over every document.
     used = docs.select(F.explode(_terms(words_of(F.col("text")))).alias("term")).groupBy("term").agg(
         F.count("*").alias("uses"))
     n = docs.count()
-    shared = F.log2(n * F.col("count") / (F.greatest("uses", "count") * F.col("passages")))
-    own = F.greatest(F.log2(n / F.col("passages")), F.lit(1e-9))
+    shared = F.log2(n * F.col("count") / (F.greatest("uses", "count") * F.col("contexts")))
+    own = F.greatest(F.log2(n / F.col("contexts")), F.lit(1e-9))
     return pairs.join(used, "term").withColumn("disclosure", shared / own).where(
         F.col("disclosure") >= DISCLOSURE).select("entity", "term", "disclosure")
 

@@ -157,6 +157,21 @@ def test_terms_that_reveal_a_number_are_masked(spark):
                for i in masked if i >= 500)
 
 
+def test_terms_after_a_fixed_word_are_masked_but_not_those_of_copies(spark):
+    """Invented names and numbers: one name in two documents, always before "phone", and one in copies of a document."""
+    rng = random.Random(8)
+    words = [f"w{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    prose = lambda: " ".join(rng.choices(words, k=60))
+    rows = [(i, f"phone {prose()}") for i in range(400)]
+    rows += [(500 + i, f"{prose()} Zelda phone +48 555 123 4567 {prose()}") for i in range(2)]
+    copy = f"{prose()} Quentin phone +48 555 765 4321 {prose()}"
+    rows += [(600 + i, copy) for i in range(5)]
+    masked = {r.doc_id: r.text for r in disclosure.masked_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("[term] phone [phone]" in masked[i] and masked[i].count("[term]") == 1 for i in (500, 501))
+    assert all("Quentin phone [phone]" in masked[i] for i in range(600, 605))
+
+
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     pages = [(5, "http://a/\n", "<p>é</p>"), (3, None, "<p>é</p>"), (9, "u", None), (8, "u", ""), (7, "u", "x" * 99999)]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
