@@ -6,8 +6,8 @@ How strongly a term reveals an entity is estimated from the corpus as the pointw
 as a share of the entity's own information: 1 if the term appears nowhere else, 0 if it is independent.  Terms at
 or above the disclosure threshold are generalised to ``[term]`` in the documents that mention the entity.
 
-Copies say nothing about what a term reveals, so mentions with the same text around them count once.  A term is
-judged as soon as it stands beside an entity in two different contexts.
+Copies say nothing about what a term reveals, so equal texts count once, and so do mentions with the same text around
+them.  A term is judged as soon as it stands beside an entity in two different contexts.
 
 Defined results for unusual rows: a null or empty text holds nothing; repeated rows have equal spans; an empty table
 gives an empty result.  Positions count code points from 0, and ends are exclusive.
@@ -84,22 +84,27 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     ``docs`` has (text) of the whole corpus, ``found`` (text, spans) of the documents with personal data.
     """
     near = found.select("text", F.explode("spans").alias("s")).select(
-        F.col("s.value").alias("entity"), words_of(F.substring(
+        F.col("s.value").alias("entity"), F.xxhash64("text").alias("doc"), words_of(F.substring(
             "text", F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1,
             F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))).alias("before"),
         words_of(F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT_CHARS))).alias("after"))
-    near = near.select("entity", F.xxhash64("before", "after").alias("context"), _terms(F.concat(
+    near = near.select("entity", "doc", F.xxhash64("before", "after").alias("context"), _terms(F.concat(
         F.slice("before", F.greatest(F.size("before") - CONTEXT_WORDS + 1, F.lit(1)), CONTEXT_WORDS),
         F.slice("after", 1, CONTEXT_WORDS))).alias("terms"))
-    near = stored(near.dropDuplicates(["entity", "context"]), "disclosure-mentions")
-    pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").count().where("count > 1")
-    pairs = stored(pairs.join(near.groupBy("entity").agg(F.count("*").alias("contexts")), "entity"), "disclosure-pairs")
-    # How often the candidates occur at all, over every document.
-    used = docs.select(F.explode(_terms(words_of(F.col("text")))).alias("term")).groupBy("term").agg(
+    near = stored(near.dropDuplicates(["entity", "doc", "context"]), "disclosure-mentions")
+    # All three counts are of different texts: with the value, with the term, and with both side by side.
+    holding = near.select("entity", "doc").distinct().groupBy("entity").agg(F.count("*").alias("holding"))
+    pairs = near.select("entity", "doc", "context", F.explode("terms").alias("term")).groupBy("entity", "term", "doc").agg(
+        F.min("context").alias("low"), F.max("context").alias("high")).groupBy("entity", "term").agg(
+        F.count("*").alias("both"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    pairs = stored(pairs.drop("low", "high").join(holding, "entity"), "disclosure-pairs")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).distinct()
+    used = texts.select(F.explode(_terms(words_of(F.col("text")))).alias("term")).groupBy("term").agg(
         F.count("*").alias("uses"))
-    n = docs.count()
-    shared = F.log2(n * F.col("count") / (F.greatest("uses", "count") * F.col("contexts")))
-    own = F.greatest(F.log2(n / F.col("contexts")), F.lit(1e-9))
+    n = docs.select(F.xxhash64(F.coalesce("text", F.lit("")))).distinct().count()
+    # A word cut off at the edge of a context may be rarer as a word of its own.
+    shared = F.log2(n * F.col("both") / (F.greatest("uses", "both") * F.col("holding")))
+    own = F.greatest(F.log2(n / F.col("holding")), F.lit(1e-9))
     return pairs.join(used, "term").withColumn("disclosure", shared / own).where(
         F.col("disclosure") >= DISCLOSURE).select("entity", "term", "disclosure")
 

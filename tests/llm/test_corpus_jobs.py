@@ -172,6 +172,18 @@ def test_terms_after_a_fixed_word_are_masked_but_not_those_of_copies(spark):
     assert all("Quentin phone [phone]" in masked[i] for i in range(600, 605))
 
 
+def test_a_name_used_only_beside_its_number_reveals_it_however_often_it_is_copied(spark):
+    """Two texts with an invented name and number, 40 copies of each."""
+    rng = random.Random(9)
+    words = [f"w{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    prose = lambda: " ".join(rng.choices(words, k=60))
+    told = [f"{prose()} Zelda phone +48 555 123 4567 {prose()}" for _ in range(2)]
+    docs = spark.createDataFrame([(t,) for t in [*(f"phone {prose()}" for _ in range(400)), *told * 40]], "text string")
+    found = docs.select("text", disclosure.personal_spans(docs.text).alias("spans")).where("size(spans) > 0")
+    got = [(r.term, round(r.disclosure, 9)) for r in disclosure.revealing_terms(docs, found).collect()]
+    assert got == [("Zelda", 1.0)]
+
+
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     pages = [(5, "http://a/\n", "<p>é</p>"), (3, None, "<p>é</p>"), (9, "u", None), (8, "u", ""), (7, "u", "x" * 99999)]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
