@@ -1,13 +1,17 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
-Both are word bigram models over one vocabulary: the corpus's most frequent words, and a class by shape for every
-other word.  The background is counted over all documents, the target over those labelled as good.  The models are
-matched: the same order and smoothing, the same word frequencies to fall back on, and background counts scaled
-to the target's total, so that neither is surer of itself for having read more.
+Both are word bigram models over all words of the corpus.  The background is counted over all documents, the target
+over those labelled as good.  The models are matched: the same order and smoothing, and background counts scaled to
+the target's total, so that neither is surer of itself for having read more.  After a context it has not seen, a
+model falls back on word frequencies: the background on those of the corpus, the target on the mean of those
+and its own, so a word that no good document has used costs at most one bit more there.
 
 A text's score is its target loss less its background loss, in bits per word; the lower, the closer to the target.
 
-The vocabulary bounds the tables of losses that every task gets: at most ``VOCABULARY`` squared entries each.
+Neither model counts the text that it is judging, so good documents do not score well just for being labelled.
+
+Counts are tables that grow with the corpus; each document's pairs are counted and then joined with them.
+Words and pairs go by 64-bit hashes.
 
 Defined results for unusual rows: null, empty and blank texts have no words and null losses; repeated rows count
 as often as they occur and score alike; without labelled documents both models agree and all scores are 0.
@@ -16,89 +20,84 @@ as often as they occur and score alike; without labelled documents both models a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetops.llm.common import corpus_table, stored, words_of
 
-VOCABULARY = 2048  # entries, with the classes below
-START, LOWER, TITLE, UPPER, DIGITS, SYMBOLS = range(6)  # the start of a text, and classes of rare words
-CLASSES = 6
+START = 0  # the context of a text's first word
 SMOOTHING = 20.0  # weight of the plain word frequencies, in occurrences of the context
-PUNCTUATION = ".,;:!?\"'()"
-
-
-class Vocabulary(dict):
-    """Word (bytes) to number; words that are not listed get the number of their class."""
-
-    def __missing__(self, word: bytes) -> int:
-        core = word.decode("utf-8", "replace").strip(PUNCTUATION)
-        if not core.isalpha():
-            return DIGITS if any(c.isdigit() for c in core) else SYMBOLS
-        return LOWER if core.islower() else UPPER if core.isupper() and len(core) > 1 else TITLE
-
-    def pairs(self, text: str | None) -> np.ndarray:
-        """Context and word of every word of the text, as one number each."""
-        words = (text or "").encode().split()
-        ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return np.concatenate([[START], ids[:-1]]) * VOCABULARY + ids if len(ids) else ids
 
 
-def frequent_words(docs: DataFrame) -> Vocabulary:
-    """The most frequent words over all documents; the driver gets no more than fit the vocabulary."""
-    counts = docs.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY - CLASSES).collect()
-    return Vocabulary({r.word.encode(): i + CLASSES for i, r in enumerate(top)})
+def word_pairs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(index of the text, context, word, pair) of every word of the texts."""
+    split = [(t or "").encode().split() for t in texts]
+    sizes = np.fromiter(map(len, split), np.int64, len(split))
+    codes, words = pd.factorize(np.fromiter(chain.from_iterable(split), object, sizes.sum()))
+    word = pd.util.hash_array(words, categorize=False)[codes].view(np.int64)
+    context = np.roll(word, 1)
+    context[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return np.repeat(np.arange(len(split)), sizes), context, word, context * np.int64(0x9E3779B97F4A7C1) + word
 
 
-def pair_losses(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(pair, target, background): bits that each model pays for a word after its context.
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(pair, n, t, word_n, word_t, context_n, context_t): occurrences in all documents (n) and in good ones (t).
 
     ``docs`` has (text, is_target).
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = [vocabulary.pairs(t) for t in batch["text"]]
-            good = np.repeat(batch["is_target"].to_numpy(bool), [len(p) for p in pairs])
-            distinct, back = np.unique(np.concatenate(pairs), return_inverse=True)
-            yield pd.DataFrame({"pair": distinct, "n": np.bincount(back, minlength=len(distinct)),
+            text, context, word, pair = word_pairs(batch["text"])
+            good = batch["is_target"].to_numpy(bool)[text]
+            distinct, first, back = np.unique(pair, return_index=True, return_inverse=True)
+            yield pd.DataFrame({"pair": distinct, "context": context[first], "word": word[first],
+                                "n": np.bincount(back, minlength=len(distinct)),
                                 "t": np.bincount(back[good], minlength=len(distinct))})
 
-    counts = docs.select("text", "is_target").mapInPandas(count, "pair long, n long, t long").groupBy("pair").agg(
-        F.sum("n").cast("double").alias("n"), F.sum("t").cast("double").alias("t"))
-    counts = stored(counts.withColumns({"context": F.floor(F.col("pair") / VOCABULARY),
-                                        "word": F.col("pair") % VOCABULARY}), "domain-pairs")
-    n, t = counts.agg(F.sum("n"), F.sum("t")).first()
-    same = lambda c: Window.partitionBy(c)
-    rows = counts.withColumn("usual", F.sum("n").over(same("word")) / (n or 1)).withColumn(
-        "n", F.col("n") * ((t or 0) / (n or 1)))
-    loss = lambda c: -F.log2((F.col(c) + SMOOTHING * F.col("usual")) / (F.sum(c).over(same("context")) + SMOOTHING))
-    return rows.select("pair", loss("t").alias("target"), loss("n").alias("background"))
-
-
-def domain_scores(docs: DataFrame, vocabulary: Vocabulary, losses: DataFrame) -> DataFrame:
-    """Add n_words, target_loss, background_loss and score to documents with a ``text``."""
-    table = np.zeros((VOCABULARY**2, 2), np.float32)
-    known = losses.select(F.col("pair").cast("int"), F.col("target").cast("float"), F.col("background").cast("float"))
-    for part in known.toArrow().to_batches():
-        pair, *both = (part.column(i).to_numpy() for i in range(3))
-        table[pair] = np.column_stack(both)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table))
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        words, table = shared.value
-        rows = []
-        for text in texts:
-            pairs = words.pairs(text)
-            rows.append((len(pairs), *(table[pairs].mean(axis=0, dtype=float) if len(pairs) else (None, None))))
-        return pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss"])
-
-    rows = docs.withColumn("_", score("text")).select(*docs.columns, "_.*")
-    return rows.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    counts = docs.select("text", "is_target").mapInPandas(count, "pair long, context long, word long, n long, t long")
+    both = lambda of="": [F.sum("n").alias(f"{of}n"), F.sum("t").alias(f"{of}t")]
+    counts = stored(counts.groupBy("pair", "context", "word").agg(*both()), "domain-pairs")
+    words = stored(counts.groupBy("word").agg(*both("word_")), "domain-words")
+    contexts = stored(counts.groupBy("context").agg(*both("context_")), "domain-contexts")
+    return stored(counts.join(words, "word").join(contexts, "context").drop("word", "context"), "domain-counts")
+
+
+def domain_scores(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """(doc_id, n_words, target_loss, background_loss, score) for documents with (doc_id, text, is_target)."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            text, context, word, pair = word_pairs(batch["text"])
+            own = pd.DataFrame({"text": text, "context": context, "word": word, "pair": pair})
+            for name in ("context", "word", "pair"):
+                own[f"own_{name}"] = own.groupby(["text", name])[name].transform("size")
+            own = own.drop_duplicates(["text", "pair"])
+            yield own.assign(key=batch["key"].to_numpy()[own["text"]], is_target=batch["is_target"].to_numpy(bool)[own["text"]])[
+                ["key", "is_target", "pair", "own_pair", "own_word", "own_context"]]
+
+    # Repeated rows share a key, and their mean loss is that of each.  Spark takes the counted pairs for as few as
+    # the documents and would send them to all tasks, so both tables are merged.
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    pairs = docs.select("key", "text", "is_target").mapInPandas(
+        count, "key long, is_target boolean, pair long, own_pair long, own_word long, own_context long").join(
+        counts.hint("merge"), "pair")
+    n, t = (float(x or 0) for x in counts.agg(F.sum("n"), F.sum("t")).first())
+    scale = t / (n or 1.0)
+    # A text's own words are taken out of what the models have read; otherwise each would know its own texts by heart.
+    others = lambda c, own: F.col(c) - F.when(F.col("is_target"), F.col(own)).otherwise(0)
+    usual = F.col("word_n") / F.lit(n or 1.0)
+    usual_target = (usual + others("word_t", "own_word") / F.lit(t)) / 2 if t else usual
+    target = (others("t", "own_pair") + SMOOTHING * usual_target) / (others("context_t", "own_context") + SMOOTHING)
+    background = ((F.col("n") - F.col("own_pair")) * scale + SMOOTHING * usual) / (
+        (F.col("context_n") - F.col("own_context")) * scale + SMOOTHING)
+    mean = lambda p: F.sum(-F.log2(p) * F.col("own_pair")) / F.sum("own_pair")
+    means = pairs.groupBy("key").agg(mean(target).alias("target_loss"), mean(background).alias("background_loss"))
+    rows = docs.select("doc_id", "key", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    return rows.join(means, "key", "left").drop("key").withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def domain_report(spark: SparkSession, base: str) -> DataFrame:
@@ -108,5 +107,4 @@ def domain_report(spark: SparkSession, base: str) -> DataFrame:
         F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("is_target"))
     # Labels grow with the corpus, so they are merged in at every size and never sent to all tasks.
     labelled = docs.join(good.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
-    vocabulary = frequent_words(docs)
-    return domain_scores(docs, vocabulary, pair_losses(labelled, vocabulary)).drop("text")
+    return domain_scores(labelled, pair_counts(labelled))

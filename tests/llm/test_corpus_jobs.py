@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -287,6 +288,20 @@ def test_domain_scores_order_unseen_texts(spark, tmp_path):
     assert got[900].score is None and got[901].n_words == 0
 
 
+def test_rare_topic_words_tell_texts_apart(spark, tmp_path):
+    """Invented texts that are equal but for one rare word, among thousands of more frequent words."""
+    rng = random.Random(7)
+    words = ["".join(p) for p in itertools.product("bcdfghklmnprst", "aeio", "bcdfghklmnprst", "aeio")]
+    texts = [(i, " ".join(rng.sample(words, len(words)))) for i in range(12)]
+    twins = [" ".join(rng.choices(words, k=20)) for _ in range(8)]
+    texts += [(100 + 2 * i + k, f"{t} {topic} {t}") for i, t in enumerate(twins) for k, topic in enumerate(["zebra", "yacht"])]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100, 108, 2)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    got = by_id(domain_scoring.domain_report(spark, str(tmp_path)))
+    assert all(got[i].score < got[i + 1].score for i in range(108, 116, 2))
+
+
 def test_operators_accept_empty_tables(spark, tmp_path):
     for name, schema in (("documents", SCHEMA), ("labels", "doc_id long, quality int, toxic int"),
                          ("embeddings", "vec_id long, embedding array<float>"), ("pages", "page_id long, url string, html string")):
