@@ -35,7 +35,8 @@ CORE_SCALE = 1.61  # covariance of that share of normal data in three dimensions
 STEPS = 6
 BINS_PER_DOUBLING = 32
 MIN_GROUP = 200
-MAX_DISTANCE = 90.0  # squared; chi-square with 3 degrees of freedom exceeds 16 once in a thousand
+# Squared.  Chi-square with 3 degrees of freedom exceeds 16 once in a thousand, but good texts have longer tails.
+MAX_DISTANCE = 50.0
 
 
 def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:

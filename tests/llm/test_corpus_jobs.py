@@ -99,6 +99,18 @@ def test_outliers_are_rejected_and_plain_texts_kept(spark):
     assert kept == set(range(500))
 
 
+def test_link_lists_are_outliers(spark):
+    """Invented texts: 500 of words and commas, and some where bars stand between 25 or more of the 80 words."""
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices("aeilnrst", k=rng.randint(2, 9)))
+    text = lambda bars, commas: " ".join(word() + (" |" if i < bars else "," if i < bars + commas else "") for i in range(80))
+    rows = [(i, text(0, rng.randint(0, 16)), "en", "a") for i in range(500)]
+    rows += [(1000 + bars, text(bars, 8), "en", "a") for bars in range(10, 81, 5)]
+    kept = {r.doc_id for r in quality.accepted_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert set(range(500)) <= kept and max(kept) < 1025
+
+
 def test_top_k_equals_all_products(spark, tmp_path):
     rng = np.random.default_rng(2)
     rows = [(i, [float(np.float32(x)) for x in rng.normal(size=10).round(1)]) for i in range(100)]
