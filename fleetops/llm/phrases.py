@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fleetops.llm.common import corpus_table, open_read, open_write, stored
 from fleetops.session import run_dir
@@ -33,8 +33,9 @@ PER_LANGUAGE = 2000
 SHARD_BYTES = 1 << 24  # text of a shard; a longer text has a shard of its own
 SCORE_UNIT = 2_000_000
 
-WORDS = "lang string, word binary, size long, shard long, start long, path string"
-PHRASES = "head long, tail long, size long, shard long, start long, mirror long"
+# A place is a shard's number and, in the lower 32 bits, the first row of a phrase in its index.
+WORDS = "lang string, word binary, size long, place long, attempt long"
+PHRASES = "head long, tail long, size long, place long, mirror long"
 
 _bytes = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
@@ -80,6 +81,10 @@ def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[dict[str,
         yield held
 
 
+def index_path(folder: str, shard: int, attempt: int) -> str:
+    return f"{folder}/{shard}-{attempt}.parquet"
+
+
 def index_shards(batches: Iterator[pa.RecordBatch], folder: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Write an index per shard; a row per language and word with its count and its rows in the index."""
     task = TaskContext.get()
@@ -95,18 +100,16 @@ def index_shards(batches: Iterator[pa.RecordBatch], folder: str, limit: int) ->
             continue
         text = np.concatenate([*parts, [0]])
         shard = (task.partitionId() << 12) + number
-        # A retried task writes a file of its own; only rows of finished tasks name theirs.
-        path = f"{folder}/{shard}-{task.taskAttemptId()}.parquet"
         table = pa.table({"left": transform(text), "right": transform(text[::-1])})
-        with open_write(path) as out:
+        # A retried task writes a file of its own; only rows of finished tasks name theirs.
+        with open_write(index_path(folder, shard, task.taskAttemptId())) as out:
             pq.write_table(table, out, compression="zstd", use_dictionary=False,
                            column_encoding={"left": "BYTE_STREAM_SPLIT", "right": "BYTE_STREAM_SPLIT"})
         size = np.bincount(text, minlength=known + 1)
-        same = lambda value, kind: pa.repeat(pa.scalar(value, kind), known)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.concat_arrays(words), pa.array(size[1:]), same(shard, pa.int64()),
-             pa.array(np.cumsum(size)[:-1]), same(path, pa.string())],
-            ["lang", "word", "size", "shard", "start", "path"])
+            [pa.array(langs, pa.string()), pa.concat_arrays(words), pa.array(size[1:]),
+             pa.array((shard << 32) + np.cumsum(size)[:-1]), pa.array(np.full(known, task.taskAttemptId()))],
+            ["lang", "word", "size", "place", "attempt"])
 
 
 def neighbours(before: np.ndarray, start: np.ndarray, other: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -134,29 +137,33 @@ def neighbours(before: np.ndarray, start: np.ndarray, other: np.ndarray, size: n
     return tuple(a[known] for a in (phrase, partner, count, at, there))
 
 
-def longer_phrases(phrases: pa.Table, side: str) -> pa.Table:
+def longer_phrases(phrases: pa.Table, folder: str, side: str) -> pa.Table:
     """All phrases of one shard that are one word longer, found on the given side."""
-    shard, path = phrases["shard"][0].as_py(), phrases["path"][0].as_py()
-    with open_read(path) as file:
+    shard = phrases["shard"][0].as_py()
+    with open_read(index_path(folder, shard, phrases["attempt"][0].as_py())) as file:
         before = pq.read_table(file, columns=[side])[side].to_numpy()
-    here, there = ("start", "mirror") if side == "left" else ("mirror", "start")
+    here, there = ("place", "mirror") if side == "left" else ("mirror", "place")
     phrases = phrases.sort_by(here)
-    column = lambda name: phrases[name].to_numpy()
-    phrase, partner, size, *ranges = neighbours(before, column(here), column(there), column("size"))
+    rows = {"place": phrases["place"].to_numpy() - (shard << 32), "mirror": phrases["mirror"].to_numpy()}
+    phrase, partner, size, *found = neighbours(before, rows[here], rows[there], phrases["size"].to_numpy())
     head, tail = (partner, phrase) if side == "left" else (phrase, partner)
-    ids, ranges = column("phrase"), dict(zip((here, there), ranges))
-    found = pa.table({"head": ids[head], "tail": ids[tail], "size": size, "shard": np.full(len(size), shard),
-                      "start": ranges["start"], "mirror": ranges["mirror"]})
-    return found.sort_by([("head", "ascending"), ("tail", "ascending")])  # repeated heads pack well in the shuffle
+    ids, found = phrases["phrase"].to_numpy(), dict(zip((here, there), found))
+    longer = pa.table({"head": ids[head], "tail": ids[tail], "size": size, "place": found["place"] + (shard << 32),
+                       "mirror": found["mirror"]})
+    return longer.sort_by([("head", "ascending"), ("tail", "ascending")])  # repeated heads pack well in the shuffle
 
 
-def extend(phrases: DataFrame, shards: DataFrame, tasks: int, side: str) -> DataFrame:
+def extend(phrases: DataFrame, shards: DataFrame, tasks: int, folder: str, side: str) -> DataFrame:
     """Search every shard's index for phrases one word longer than its known ones."""
     def search(known: pa.Table) -> pa.Table:
-        return longer_phrases(known, side)
+        return longer_phrases(known, folder, side)
+
+    known = phrases.select(shard_of("place"), "phrase", "size", "place", "mirror").join(shards, "shard")
+    return known.repartition(tasks, "shard").groupBy("shard").applyInArrow(search, PHRASES)
+
 
-    dealt = phrases.select("shard", "phrase", "size", "start", "mirror").join(shards, "shard").repartition(tasks, "shard")
-    return dealt.groupBy("shard").applyInArrow(search, PHRASES)
+def shard_of(place: str) -> Column:
+    return F.shiftright(place, 32).alias("shard")
 
 
 def frequent(rows: DataFrame, keys: list[str], at_least: int) -> DataFrame:
@@ -165,8 +172,6 @@ def frequent(rows: DataFrame, keys: list[str], at_least: int) -> DataFrame:
     Adds ``total``, and ``phrase``, which names a phrase by the first place that holds it.
     """
     same = Window.partitionBy(*keys)
-    place = F.shiftleft("shard", 32) + F.col("start")
-    rows = rows.withColumn("place", place)
     return rows.select("*", F.sum("size").over(same).alias("total"), F.min("place").over(same).alias("phrase")) \
         .where(F.col("total") >= at_least)
 
@@ -218,13 +223,15 @@ def collocations(docs: DataFrame, at_least: int = AT_LEAST, per_language: int =
     folder = run_dir(docs.sparkSession, "phrase-index")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     words = stored(texts.mapInArrow(partial(index_shards, folder=folder, limit=shard_bytes), WORDS), "phrase-words")
-    shards = words.groupBy("shard").agg(F.first("path").alias("path"))
+    shards = words.select(shard_of("place"), "attempt").distinct()
     tasks = max(1, shards.count())
 
-    level = stored(frequent(words.drop("path").withColumn("mirror", F.col("start")), ["lang", "word"], at_least), "phrases-1")
+    # A single word has the same rows in both transforms.
+    level = stored(frequent(words.drop("attempt"), ["lang", "word"], at_least).withColumn(
+        "mirror", F.col("place").bitwiseAND(2**32 - 1)), "phrases-1")
     known = [described(level, None)]
     for length in range(2, LONGEST + 1):
-        found = extend(level, shards, tasks, "left" if length % 2 else "right")
+        found = extend(level, shards, tasks, folder, "left" if length % 2 else "right")
         level = stored(frequent(found, ["head", "tail"], at_least), f"phrases-{length}")
         known.append(stored(described(level, known[-1]), f"phrase-texts-{length}"))
 
