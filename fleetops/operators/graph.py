@@ -8,9 +8,11 @@ reliable checkpoint in the shared checkpoint folder, which cuts the lineage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,3 +93,63 @@ def reachable(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Data
         pieces.append(new)
         last, frontier = frontier, new
     return reduce(DataFrame.unionByName, pieces).where(F.col("hops") > 0)
+
+
+def splitting_nodes(edges: Iterable[tuple[str, str]]) -> list[tuple[str, int, int]]:
+    """(node, parts, cut_off) for each node of one graph without which its component falls apart.
+
+    One depth-first walk notes the earliest node that each subtree has an edge to.  A subtree whose edges reach no
+    further back than its parent is cut off when the parent is lost.
+    """
+    near = defaultdict(list)
+    for a, b in edges:
+        near[a].append(b)
+        near[b].append(a)
+    found, order, reach, size = [], {}, {}, {}
+    for root in near:
+        if root in order:
+            continue
+        below, walk = defaultdict(list), [(root, None)]
+        pending = {}
+        while walk:
+            node, parent = walk[-1]
+            if node not in order:
+                order[node] = reach[node] = len(order)
+                size[node], pending[node] = 1, iter(near[node])
+            step = next(pending[node], None)
+            if step is None:
+                walk.pop()
+                if parent is not None:
+                    reach[parent] = min(reach[parent], reach[node])
+                    size[parent] += size[node]
+                    if reach[node] >= order[parent]:
+                        below[parent].append(size[node])
+            elif step not in order:
+                walk.append((step, node))
+            elif step != parent:
+                reach[node] = min(reach[node], order[step])
+        others = size[root] - 1
+        for node, parts in below.items():
+            if above := others - sum(parts):
+                parts.append(above)
+            if len(parts) > 1:
+                found.append((node, len(parts), others - max(parts)))
+    return found
+
+
+def cut_points(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Nodes whose loss splits their component, in every graph: ``keys`` + node, parts, cut_off.
+
+    ``edges`` has ``keys`` + src, dst (undirected).  ``parts`` counts the components that remain of the node's own,
+    and ``cut_off`` the nodes outside the largest.  Each graph is walked by one task, so it must be of bounded
+    size, as one that was read from a document is.
+    """
+    keys = list(keys)
+
+    def walk(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
+        rows = splitting_nodes(zip(graph["src"], graph["dst"]))
+        return pd.DataFrame([(*key, *row) for row in rows], columns=[*keys, "node", "parts", "cut_off"])
+
+    names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edges.select(*keys).schema)
+    return edges.select(*keys, "src", "dst").where(F.col("src") != F.col("dst")).distinct().groupBy(*keys).applyInPandas(
+        walk, f"{names}, node string, parts long, cut_off long")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ..functions.logs import parse_line
 from ..functions.text import strip_ansi, utc_hour
 from ..operators.compaction import with_previous
-from ..session import job_dir
+from ..operators.shifts import level_shifts, numbered_samples
+from ..session import cut_lineage, job_dir
 from ..sources.results import write_table
+from ..sources.tables import distinct_rows
 from .fleet import Fleet
 
 LOG_COLUMNS = ["line_id", "stream", "received_at", "recipe", "level", "deployment", "application", "message",
@@ -27,9 +29,19 @@ def parsed_logs(lines: DataFrame) -> DataFrame:
     return s.select("line_id", "stream", "received_at", *[c.alias(n) for n, c in cols.items()]).select(*LOG_COLUMNS)
 
 
+def distinct_lines(parsed: DataFrame) -> DataFrame:
+    """Drop repeated lines after parsing, so that only the columns in use are shuffled."""
+    return distinct_rows(parsed, "log_lines")
+
+
+def error_lines(fl: Fleet) -> DataFrame:
+    """Parsed lines of level ERROR in any case."""
+    return distinct_lines(parsed_logs(fl.table("log_lines")).where(F.upper("level") == "ERROR"))
+
+
 def parse_logs(spark: SparkSession, base: str) -> DataFrame:
     """Raw log lines parsed into recipe, level, deployment, application and message."""
-    return parsed_logs(Fleet(spark, base).distinct("log_lines"))
+    return distinct_lines(parsed_logs(Fleet(spark, base).table("log_lines")))
 
 
 def log_level_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -40,17 +52,44 @@ def log_level_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 TOP_MESSAGES = 20
+# A sketch that tracks n messages is off by at most about 3.5 / n of all lines.
+TRACKED_MESSAGES = 10_000
+CANDIDATES = 1000
 
 
 def approx_top_log_messages(spark: SparkSession, base: str) -> DataFrame:
-    """The twenty most frequent error messages.
+    """The twenty most frequent error messages, from a frequent-items sketch.
 
-    Counts are exact: a grouped count combines partial counts per task before
-    the shuffle, so even one dominant message costs one row per task.
+    Tasks build partial sketches of bounded size that merge, so the many messages that occur once are never shuffled.
+    The sketch also counts repeated copies of a line.  These are few, so they are counted exactly and taken off.
     """
-    p = parse_logs(spark, base).where(F.upper("level") == "ERROR")
-    counts = p.groupBy("message").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.orderBy(F.col("est_count").desc(), F.col("message")).limit(TOP_MESSAGES)
+    errors = parsed_logs(Fleet(spark, base).table("log_lines")).where(F.upper("level") == "ERROR").select("line_id", "message")
+    top = errors.agg(F.call_function("approx_top_k", "message", F.lit(CANDIDATES), F.lit(TRACKED_MESSAGES)).alias("t")).select(F.inline("t")) \
+        .toDF("message", "uses")
+    copied = errors.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    extra = errors.join(copied, "line_id").groupBy("line_id").agg(F.first("message").alias("message"), F.first("copies").alias("copies")) \
+        .groupBy("message").agg(F.sum(F.col("copies") - 1).alias("extra"))
+    counts = top.join(extra, "message", "left").select("message", (F.col("uses") - F.coalesce("extra", F.lit(0))).alias("est_count"))
+    return counts.where(F.col("est_count") > 0).orderBy(F.col("est_count").desc(), F.col("message")).limit(TOP_MESSAGES)
+
+
+# A longest run of name characters that holds a digit.  It starts where no name character stands before it, and gives
+# up at once if it has no digit, so long words cost no more than a single pass.
+VARIABLE_PART = "(?<![A-Za-z0-9_.-])[A-Za-z_.-]*+[0-9][A-Za-z0-9_.-]*+"
+PLACEHOLDER = "<*>"
+
+
+def log_message_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Messages that differ only in ids and numbers, grouped by level, with how often, where and since when they occur."""
+    parsed = parsed_logs(Fleet(spark, base).table("log_lines"))
+    lines = distinct_lines(parsed.select("line_id", F.upper("level").alias("level"), "deployment", "received_at",
+                                         F.regexp_replace("message", VARIABLE_PART, PLACEHOLDER).alias("pattern")))
+    # Counting by deployment first leaves few rows to count deployments from, however common a pattern is.
+    by_deployment = lines.groupBy("level", "pattern", "deployment").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    return by_deployment.groupBy("level", "pattern").agg(
+        F.sum("lines").alias("lines"), F.count("deployment").alias("deployments"), F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"))
 
 
 def distinct_samples(fl: Fleet) -> DataFrame:
@@ -118,6 +157,16 @@ def metric_rate_per_window(spark: SparkSession, base: str) -> DataFrame:
                       (F.col("increase") / WINDOW_SECONDS).alias("rate"), "resets")
 
 
+def metric_level_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Moments at which a gauge metric of a target moved to a lasting higher or lower level."""
+    series, order = ["target_id", "metric"], ["ts", "sample_id"]
+    gauges = valid_values(Fleet(spark, base).distinct("metric_samples", ~F.col("metric").endswith("_total")))
+    samples = cut_lineage(numbered_samples(gauges.select(*series, *order, "value"), series, order))
+    shifts = level_shifts(samples, series, "value")
+    return shifts.join(samples.select(*series, "position", *order), [*series, "position"]).select(
+        *series, "sample_id", F.col("ts").alias("shifted_at"), "score", "level_before", "level_after")
+
+
 def stale_series(spark: SparkSession, base: str) -> DataFrame:
     """Series with no sample in the five minutes before the newest sample of the table."""
     s = Fleet(spark, base).table("metric_samples")

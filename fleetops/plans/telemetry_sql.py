@@ -33,6 +33,12 @@ SELECT deployment, level, date_trunc('hour', received_at) AS hour, count(*) AS l
        count(*) FILTER (WHERE NOT parsed) AS unparsed
 FROM parsed GROUP BY ALL
 """
+LOG_MESSAGE_PATTERNS_SQL = f"""
+WITH {PARSED}
+SELECT upper(level) AS level, regexp_replace(message, '[A-Za-z_.-]*[0-9][A-Za-z0-9_.-]*', '<*>', 'g') AS pattern,
+       count(*) AS lines, count(DISTINCT deployment) AS deployments, min(received_at) AS first_at, max(received_at) AS last_at
+FROM parsed GROUP BY ALL
+"""
 WINDOWED = """
 samples AS (SELECT DISTINCT * FROM metric_samples),
 win AS (

@@ -73,6 +73,22 @@ def test_top_messages_cover_the_exact_top_twenty(spark, request, tables):
             assert message in got, message
 
 
+def test_top_messages_of_skewed_logs(spark, tmp_path):
+    """A few messages make up most lines, thousands occur once, and one line is delivered many times."""
+    often = [f"[error] disk {i} is full" for i in range(30) for _ in range(2000 // (i + 1))]
+    lines = often + [f"[error] job {i} failed" for i in range(30_000)]
+    rows = [(i, line) for i, line in enumerate(lines)] + [(len(lines) - 1, lines[-1])] * 3000
+    raw = spark.createDataFrame(rows, "line_id long, line string").selectExpr(
+        "line_id", "'container' AS stream", "'h' AS host", "'d' AS deployment", "'a' AS application",
+        "timestamp_seconds(line_id) AS received_at", "concat('a/0: level=error msg=\"', substring(line, 9), '\"') AS line")
+    raw.write.parquet(f"{tmp_path}/log_lines.parquet")
+    exact = Counter(line[8:] for line in lines)
+    got = {r.message: r.est_count for r in telemetry.approx_top_log_messages(spark, str(tmp_path)).collect()}
+    assert len(got) == 20 and all(abs(est - exact[m]) <= 0.002 * len(lines) for m, est in got.items())
+    twentieth = sorted(exact.values())[-20]
+    assert {m for m, n in exact.items() if n > twentieth + 0.004 * len(lines)} <= set(got)
+
+
 @pytest.mark.parametrize("tables", TABLE_SETS)
 def test_ready_time_quantiles_have_rank_error_below_one_percent(spark, request, tables):
     base = request.getfixturevalue(tables)

@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from fleetops.operators.graph import component_links, connected_components, reachable
+from fleetops.operators.graph import component_links, connected_components, cut_points, reachable
 
 
 def random_fleet(seed: int):
@@ -114,3 +114,22 @@ def test_source_without_edges_reaches_nothing(spark):
     sources = spark.createDataFrame([("d", "lonely")], "deployment string, source string")
     edges = spark.createDataFrame([("d", "a", "b")], "deployment string, src string, dst string")
     assert reachable(sources, edges, ["deployment"]).count() == 0
+
+
+def cuts_by_removal(nodes, edges):
+    """Remove each node in turn and count the components that its own falls into."""
+    found, whole = set(), components_by_bfs(nodes, edges)
+    for (dep, lost), (label, _) in whole.items():
+        rest = [(d, n) for (d, n), (c, _) in whole.items() if (d, c) == (dep, label) and n != lost]
+        left = [(d, a, b) for d, a, b in edges if (d, a) in rest and (d, b) in rest]
+        parts = dict(components_by_bfs(rest, left).values())
+        if len(parts) > 1:
+            found.add((dep, lost, len(parts), len(rest) - max(parts.values())))
+    return found
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_cut_points_equal_removing_each_node(spark, seed):
+    nodes, edges = random_fleet(seed)
+    got = cut_points(spark.createDataFrame(edges, "deployment string, src string, dst string"), ["deployment"]).collect()
+    assert {tuple(r) for r in got} == cuts_by_removal(nodes, edges) and len(got) == len({tuple(r) for r in got})
