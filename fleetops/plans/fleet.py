@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.readiness import judge, required_apps
+from ..operators.compaction import latest_per_key
+from ..operators.readiness import judge, required_apps, snapshot_verdict
 from ..session import cut_lineage
 from ..sources import status as st
 from ..sources.tables import distinct_rows, read_table
@@ -51,6 +52,18 @@ class Fleet:
         """
         return cut_lineage(yaml_document_rows(self.table("yaml_files").where(F.col("kind") != "template")))
 
+    @cached_property
+    def bundle_documents(self) -> DataFrame:
+        """Documents of each deployment's newest bundle file by (collected_at, file_id); no other file is parsed."""
+        files = self.table("yaml_files").where(F.col("kind") == "bundle")
+        newest = latest_per_key(files.select("deployment", "collected_at", "file_id"), ["deployment"], ["collected_at", "file_id"])
+        return cut_lineage(yaml_document_rows(files.join(newest.select("deployment", "file_id"), ["deployment", "file_id"], "left_semi")))
+
+    @cached_property
+    def overlay_documents(self) -> DataFrame:
+        """Documents of all overlay files: which of them is the newest readable one shows only when they are parsed."""
+        return cut_lineage(yaml_document_rows(self.table("yaml_files").where(F.col("kind") == "overlay")))
+
     @cached_property
     def snapshots(self) -> DataFrame:
         return self.table("status_snapshots")
@@ -103,11 +116,14 @@ class Fleet:
 
     @cached_property
     def snapshot_verdicts(self) -> DataFrame:
-        """(deployment, snapshot_id, taken_at, verdict, blocker) per parseable snapshot."""
-        frame = (
-            self.snapshots.where(st.parseable(F.col("doc")))
-            .select("deployment", "snapshot_id", "taken_at").dropDuplicates(["snapshot_id"])
-        )
-        obs = self.units.where(F.col("unit").isNotNull()).select("deployment", "snapshot_id", "unit", "workload_status")
-        verdicts = judge(frame.select("deployment", "snapshot_id"), self.required, obs, ["deployment", "snapshot_id"])
-        return verdicts.join(frame, ["deployment", "snapshot_id"])
+        """(deployment, snapshot_id, taken_at, verdict, blocker) per parseable snapshot, each judged by its own document."""
+        judged = st.parsed_snapshots(self.snapshots).join(self.required_lists, "deployment", "left").select(
+            "deployment", "snapshot_id", "taken_at",
+            snapshot_verdict(F.col("status"), F.coalesce("required_apps", F.array().cast("array<string>"))).alias("v"))
+        return judged.select("deployment", "snapshot_id", "taken_at", "v.*").dropDuplicates(["snapshot_id"])
+
+    @cached_property
+    def required_lists(self) -> DataFrame:
+        """(deployment, required_apps): the applications that must be active, in order, empty if there are none."""
+        return self.deployments.select("deployment", "recipe").join(self.recipes.select("recipe", "required_apps"), "recipe", "left") \
+            .select("deployment", F.coalesce("required_apps", F.array().cast("array<string>")).alias("required_apps"))

@@ -78,15 +78,12 @@ def violations(fl: Fleet) -> DataFrame:
     """Every settings violation of every deployment."""
     v = input_values(fl)
     val = F.col("value")
-    checks = [
-        ("not_a_choice", (F.col("type") == "choice") & ~missing_text(val) & F.col("choices").isNotNull()
-         & ~F.coalesce(F.array_contains("choices", val), F.lit(False))),
-        ("missing_required", F.col("required") & missing_text(val)),
-        ("too_long", F.col("max_length").isNotNull() & (F.length(val) > F.col("max_length"))),
-    ]
-    per_input = [v.where(F.coalesce(cond, F.lit(False))).select(
-        "deployment", F.lit(rule).alias("rule"), "step", "key", F.lit("error").alias("severity"), "value")
-        for rule, cond in checks]
+    broken = F.array_compact(F.array(
+        F.when((F.col("type") == "choice") & ~missing_text(val) & F.col("choices").isNotNull()
+               & ~F.coalesce(F.array_contains("choices", val), F.lit(False)), "not_a_choice"),
+        F.when(F.col("required") & missing_text(val), "missing_required"),
+        F.when(F.length(val) > F.col("max_length"), "too_long")))
+    per_input = v.select("deployment", F.explode(broken).alias("rule"), "step", "key", F.lit("error").alias("severity"), "value")
 
     cloud = recipe_rows(fl, "clouds").where(
         F.col("clouds").isNotNull() & ~F.coalesce(F.array_contains("clouds", F.col("provider_type")), F.lit(False))
@@ -105,10 +102,7 @@ def violations(fl: Fleet) -> DataFrame:
         "deployment", F.lit("option_not_listed").alias("rule"), "step", "key",
         F.lit("warning").alias("severity"), "value")
 
-    out = cloud
-    for part in per_input + [unlisted]:
-        out = out.unionByName(part)
-    return out.select(*VIOLATION_COLUMNS)
+    return cloud.unionByName(per_input).unionByName(unlisted).select(*VIOLATION_COLUMNS)
 
 
 def validate_settings(spark: SparkSession, base: str) -> DataFrame:
