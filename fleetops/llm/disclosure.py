@@ -15,12 +15,15 @@ gives an empty result.  Positions count code points from 0, and ends are exclusi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetops.llm.common import corpus_table, stored, words_of
 
 CONTEXT_WORDS, CONTEXT_CHARS = 5, 200  # on either side of a mention, whichever is less
 DISCLOSURE = 0.8
+BLOCK = 512  # matches placed or masked together
 PUNCTUATION = ".,;:!?\"'()[]{}<>"
 
 # Leftmost non-overlapping matches.  Possessive quantifiers and the looks behind only keep long runs linear: a run
@@ -49,16 +52,34 @@ def _valid(kind: str, value: Column) -> Column:
     return digits.between(8, 15) if kind == "phone" else F.lit(True)
 
 
+def in_blocks(items: Column, block: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``block`` to (items before a block, items of the block) for every ``BLOCK`` consecutive items.
+
+    Arrays and texts that grow item by item are copied each time, so they only grow inside a block.
+    """
+    def blocks(held: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor(F.greatest(F.size(held) - 1, F.lit(0)) / BLOCK).cast("int"))
+        return F.transform(starts, lambda b: block(F.slice(held, 1, b * BLOCK), F.slice(held, b * BLOCK + 1, BLOCK)))
+
+    # As an item of an array, the whole is worked out once and not again for every block.
+    return F.transform(F.array(items), blocks)[0]
+
+
 def matches(text: Column, pattern: Column) -> Column:
     """(value, start, end) of every match: the pieces between matches give their places."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+    sized = F.transform(pieces, lambda x: F.struct(x["value"], F.length(x["gap"]).alias("gap"),
+                                                   F.coalesce(F.length(x["value"]), F.lit(0)).alias("size")))
     none = F.array().cast("array<struct<value:string,start:int,end:int>>")
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("out")), lambda acc, x: F.struct(
-        (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-        F.when(x["value"].isNull(), acc["out"]).otherwise(F.array_append(acc["out"], F.struct(
-            x["value"].alias("value"), (acc["at"] + F.length(x["gap"])).alias("start"),
-            (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end")))).alias("out")))
-    return found["out"]
+
+    def placed(before: Column, block: Column) -> Column:
+        ahead = F.aggregate(before, F.lit(0), lambda at, x: at + x["gap"] + x["size"])
+        return F.aggregate(block, F.struct(ahead.alias("at"), none.alias("out")), lambda acc, x: F.struct(
+            (acc["at"] + x["gap"] + x["size"]).alias("at"), F.array_append(acc["out"], F.struct(
+                x["value"], (acc["at"] + x["gap"]).alias("start"), (acc["at"] + x["gap"] + x["size"]).alias("end"))).alias("out")))["out"]
+
+    # The last piece is what follows the last match.
+    return F.filter(F.flatten(in_blocks(sized, placed)), lambda m: m["value"].isNotNull())
 
 
 def personal_spans(text: Column) -> Column:
@@ -98,10 +119,11 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         F.min("context").alias("low"), F.max("context").alias("high")).groupBy("entity", "term").agg(
         F.count("*").alias("both"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     pairs = stored(pairs.drop("low", "high").join(holding, "entity"), "disclosure-pairs")
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).distinct()
-    used = texts.select(F.explode(_terms(words_of(F.col("text")))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("uses"))
-    n = docs.select(F.xxhash64(F.coalesce("text", F.lit("")))).distinct().count()
+    # Only candidate terms are counted, once per different text, which a hash stands for.
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).select(F.xxhash64("text").alias("doc"), "text")
+    used = texts.select("doc", F.explode(_terms(words_of(F.col("text")))).alias("term")).join(
+        pairs.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("uses"))
+    n = texts.select("doc").distinct().count()
     # A word cut off at the edge of a context may be rarer as a word of its own.
     shared = F.log2(n * F.col("both") / (F.greatest("uses", "both") * F.col("holding")))
     own = F.greatest(F.log2(n / F.col("holding")), F.lit(1e-9))
@@ -122,9 +144,16 @@ def with_private_spans(docs: DataFrame, *carried: str) -> DataFrame:
     told = found.select("row_id", F.explode(F.array_distinct(F.col("spans.value"))).alias("entity")).join(
         terms, "entity").groupBy("row_id").agg(F.array_join(F.sort_array(F.collect_set(quoted), False), "|").alias("any"))
     whole = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("any"), F.lit(r")(?![\p{L}\p{N}])"))
-    apart = lambda m: ~F.exists("spans", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+
+    def apart(before: Column, block: Column) -> Column:
+        """The matches of a block that touch no checked span; only spans in the block's stretch are compared."""
+        low, high = F.get(block, F.lit(0))["start"], F.try_element_at(block, F.lit(-1))["end"]
+        near = F.filter("spans", lambda b: (b["start"] < high) & (low < b["end"]))
+        free = lambda held: F.filter(block, lambda m: ~F.exists(held, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+        return F.transform(F.array(near), free)[0]
+
     extra = found.join(told, "row_id").select("row_id", F.transform(
-        F.filter(matches(F.col("text"), whole), apart),
+        F.flatten(in_blocks(matches(F.col("text"), whole), apart)),
         lambda m: F.struct(F.lit(4).alias("kind"), m["value"], m["start"], m["end"])).alias("extra"))
     return rows.join(extra, "row_id", "left").select(
         "document", "base", F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.concat("base", "extra")).alias("spans"))
@@ -149,12 +178,21 @@ def masked_documents(docs: DataFrame) -> DataFrame:
     rows = with_private_spans(docs, *docs.columns)
     kinds, text = F.array(*[F.lit(f"[{k}]") for k in KINDS]), F.col("document.text")
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    cut = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), lambda acc, s: F.when(
-        s["start"] >= acc["at"], F.struct(s["end"].alias("at"), F.concat(
-            acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.get(kinds, s["kind"])).alias("out"))
-    ).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))))
-    rows = rows.withColumn("cut", F.when(F.size("spans") > 0, cut))
-    masked = F.when(F.col("cut").isNull(), text).otherwise(F.concat("cut.out", F.expr("substring(document.text, cut.at + 1)")))
+    reached = lambda spans: F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+
+    def cut(before: Column, block: Column) -> Column:
+        part = F.substring(text, reached(before) + 1, F.greatest(reached(block) - reached(before), F.lit(0)))
+        state = lambda first, at, out, part: F.struct(first.alias("first"), at.alias("at"), out.alias("out"), part.alias("part"))
+
+        def step(acc: Column, s: Column) -> Column:
+            gap = F.substring(acc["part"], acc["at"] - acc["first"] + 1, s["start"] - acc["at"])
+            out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.get(kinds, s["kind"]))).otherwise(acc["out"])
+            return state(acc["first"], F.greatest(acc["at"], s["end"]), out, acc["part"])
+
+        return F.aggregate(block, state(reached(before), reached(before), F.lit(""), part), step)["out"]
+
+    rest = F.substring(text, reached(F.col("spans")) + 1, F.length(text))
+    masked = F.when(F.size("spans") > 0, F.concat(F.array_join(in_blocks(ordered, cut), ""), rest)).otherwise(text)
     rows = rows.select("document.*", masked.alias("_masked"))
     out = {"text": F.col("_masked")} | ({"n_chars": F.length("_masked").cast("long")} if "n_chars" in docs.columns else {})
     return rows.select(*[out.get(c, F.col(c)).alias(c) for c in docs.columns])

@@ -156,6 +156,17 @@ def test_private_spans(spark, tmp_path):
         assert r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest()
 
 
+def test_texts_with_very_many_matches(spark):
+    """Made-up texts full of numbers, a few of them valid cards, with positions beyond the first blocks of matches."""
+    card, n = "4111111111111111", 4_000
+    texts = [" ".join(["12"] * n), ", ".join(card if i % 100 == 0 else "a@b.c" if i % 7 == 0 else "é 1" for i in range(n))]
+    plain = [f"é 1 {i}" for i in range(50)]  # the words beside the values are common ones
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts + plain)], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in disclosure.masked_documents(rows).collect()}
+    assert masked[0] == texts[0]
+    assert masked[1] == texts[1].replace(card, "[card]").replace("a@b.c", "[email]")
+
+
 def test_terms_that_reveal_a_number_are_masked(spark):
     """An invented name that always stands near one invented phone number, and common words that do not."""
     rng = random.Random(4)
