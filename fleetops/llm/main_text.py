@@ -5,7 +5,8 @@ those that mark their article with an ``<article>`` element: tags usually found
 tags found outside or around it cost the more the surer the sign.  One linear scan finds the stretch with the highest sum.
 
 Elements that never belong to an article (menus, forms, scripts, adverts and the like, by element name or by a
-word of their class, id or role) score nothing and are left out, also in the middle of an article.
+whole class name, id or role) score nothing and are left out, also in the middle of an article.  A header inside an
+article is part of it.
 
 Defined results for unusual rows: a null or empty page, and one without words, has an empty text; unclosed tags and
 comments run to the end of the page; repeated rows have equal texts; without labelled pages all tags cost alike.
@@ -47,7 +48,7 @@ KNOWN = frozenset(end + t for t in INLINE | BLOCKS | EMPTY for end in ("", "/"))
 
 def page_tokens(page: str) -> Iterator[tuple[str, str]]:
     """(tag, text) in page order: a tag name with ``/`` for its end, or a text; without the elements to leave out."""
-    skipped, depth = "", 0
+    skipped, depth, within = "", 0, False
     for m in TOKEN.finditer(page):
         end, name = (m[2] or m[5] or ""), (m[3] or m[6] or "").lower()
         if skipped:
@@ -60,9 +61,13 @@ def page_tokens(page: str) -> Iterator[tuple[str, str]]:
             if end:
                 continue
         if name:
+            if name in ("article", "main"):
+                within = not end
+            elif within and name == "header":
+                name = "p"  # an article's own header is a block like any other
             signs = NAMED.findall(m[4]) if m[4] and not end else ()
             if not end and name not in EMPTY and name not in ("html", "body", "article", "main") and (
-                    name in LEFT_OUT or any(SIGNS & set(re.split(r"[^a-z]+", s.lower())) for s in signs)):
+                    name in LEFT_OUT or any(SIGNS & set(s.strip("\"'").lower().split()) for s in signs)):
                 skipped, depth = name, 1
                 continue
             yield end + name, ""

@@ -261,6 +261,9 @@ def test_main_text():
     page = f"<title>T</title><nav>menu</nav><p>notice</p><article>{article}</article><div id=comments><p>{'no ' * 99}</div>"
     weights = main_text.tag_weights(*main_text.tag_counts([page] * 20))
     assert main_text.main_text(page, weights) == "A & B\n\none two three four\n\n" + " ".join(["word"] * 30)
+    # Names that only contain a sign, and the article's own header, stay.
+    kept = "<div class='no-sidebar wide'><article><header><h1>A title of six words</h1></header><section id=related-work>" + "word " * 30
+    assert main_text.main_text(f"{kept}</section></article></div>", {}) == "A title of six words\n\n" + " ".join(["word"] * 30)
     assert [main_text.main_text(x, weights) for x in (None, "", "<p>", "<!-- open", "<script>x")] == [""] * 5
 
 
