@@ -193,6 +193,7 @@ def masked_documents(docs: DataFrame) -> DataFrame:
 
     rest = F.substring(text, reached(F.col("spans")) + 1, F.length(text))
     masked = F.when(F.size("spans") > 0, F.concat(F.array_join(in_blocks(ordered, cut), ""), rest)).otherwise(text)
-    rows = rows.select("document.*", masked.alias("_masked"))
-    out = {"text": F.col("_masked")} | ({"n_chars": F.length("_masked").cast("long")} if "n_chars" in docs.columns else {})
-    return rows.select(*[out.get(c, F.col(c)).alias(c) for c in docs.columns])
+    # On its own first: beside the input's columns, one named "document" would hide the struct.
+    rows = rows.select("document", masked.alias("masked"))
+    out = {"text": F.col("masked")} | ({"n_chars": F.length("masked").cast("long")} if "n_chars" in docs.columns else {})
+    return rows.select(*[out.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
