@@ -70,16 +70,17 @@ def placed_documents(docs: DataFrame, targets: DataFrame, seed: int = 0) -> Data
 
 
 def slot_schedule(spark: SparkSession, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The schedule: (slot, source, block), one row per block-sized slot of the mix."""
-    total = targets.agg(F.sum(F.ceil(F.col("goal") / block_words))).first()[0] or 0
+    """The schedule: (slot, source, block), one row per block of the mix and as many slots as blocks.
+
+    The points give each source its number of blocks up to a few.  Slots left over when a source has used up its
+    blocks go to the blocks still missing elsewhere; their number grows with the logarithm of the mix only.
+    """
+    needs = targets.select("source", F.ceil(F.col("goal") / block_words).alias("n_blocks")).where("n_blocks > 0")
+    total = needs.agg(F.sum("n_blocks")).first()[0] or 0
     order = Window.orderBy(F.col("source").asc_nulls_last())
-    share = F.col("target") / F.sum("target").over(order.rowsBetween(Window.unboundedPreceding,
-                                                                     Window.unboundedFollowing))
-    spans = targets.where("target > 0").withColumn("share", share).withColumn("hi", F.sum("share").over(order))
-    spans = spans.select("source", (F.col("hi") - F.col("share")).alias("lo"), "hi")
-    # Neighbours must meet exactly, and the last span must reach 1.
-    spans = spans.withColumn("lo", F.coalesce(F.lag("hi").over(order), F.lit(0.0))).withColumn(
-        "hi", F.when(F.lead("lo").over(order).isNull(), F.lit(1.0)).otherwise(F.col("hi")))
+    # Both ends are quotients of whole numbers, so neighbours meet exactly and the last span ends at 1.
+    upto, whole = F.sum("n_blocks").over(order), max(1, total)
+    spans = needs.select("source", "n_blocks", ((upto - F.col("n_blocks")) / whole).alias("lo"), (upto / whole).alias("hi"))
     cells = spans.withColumn("cell", F.explode(F.sequence(
         F.floor(F.col("lo") * CELLS), F.least(F.floor(F.col("hi") * CELLS), F.lit(CELLS - 1)))))
     i = F.col("id")
@@ -87,20 +88,29 @@ def slot_schedule(spark: SparkSession, targets: DataFrame, block_words: int = BL
     point = F.shiftright(i, 20) * PHI_HIGH + i.bitwiseAND(2**20 - 1) * PHI
     slots = spark.range(total).select(i.alias("slot"), (point - F.floor(point)).alias("u")).withColumn(
         "cell", F.floor(F.col("u") * CELLS)).join(cells, "cell").where("u >= lo and u < hi").select(
-        "slot", "source", F.floor(F.col("slot") / SLOTS_PER_CHUNK).alias("chunk"))
+        "slot", "source", "n_blocks", F.floor(F.col("slot") / SLOTS_PER_CHUNK).alias("chunk"))
     counts = slots.groupBy("chunk", "source").agg(F.count("*").alias("n")).select(
         F.col("chunk").alias("_c"), F.col("source").alias("_s"),
         (F.sum("n").over(Window.partitionBy("source").orderBy("chunk")) - F.col("n")).alias("earlier"))
     ranked = slots.withColumn("rank", F.row_number().over(Window.partitionBy("chunk", "source").orderBy("slot")) - 1)
-    return ranked.join(counts, (F.col("chunk") == F.col("_c")) & F.col("source").eqNullSafe(F.col("_s"))).select(
-        "slot", "source", (F.col("rank") + F.col("earlier")).alias("block"))
+    ranked = stored(ranked.join(counts, (F.col("chunk") == F.col("_c")) & F.col("source").eqNullSafe(F.col("_s"))).select(
+        "slot", "source", "n_blocks", (F.col("rank") + F.col("earlier")).alias("block")), "mix-slots")
+    drawn = ranked.groupBy(F.col("source").alias("_s")).agg(F.count("*").alias("drawn"))
+    missing = needs.join(drawn, F.col("source").eqNullSafe(F.col("_s")), "left").withColumn(
+        "drawn", F.coalesce("drawn", F.lit(0))).where("drawn < n_blocks").select(
+        "source", "n_blocks", F.explode(F.sequence("drawn", F.col("n_blocks") - 1)).alias("block"))
+    missing = missing.select("source", "block", F.row_number().over(Window.orderBy(
+        F.col("block") / F.col("n_blocks"), F.col("source").asc_nulls_last())).alias("turn"))
+    spare = ranked.where("block >= n_blocks").select("slot", F.row_number().over(Window.orderBy("slot")).alias("turn"))
+    return ranked.where("block < n_blocks").select("slot", "source", "block").unionByName(
+        spare.join(missing, "turn").select("slot", "source", "block"))
 
 
 def mixed_pieces(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The part of each document that each block takes, with the block's slot in the mix.
 
-    One row per document and block, with ``words`` taken; a document that the mix never reaches keeps one row
-    with null ``block`` and 0 words.  The few blocks that a source has beyond its last slot close the mix: their ``slot`` is null.
+    One row per document and block, with the ``words`` taken.  Only blocks that a slot names are in the mix: any other
+    piece, and the one row of a document that the mix never reaches, has a null ``slot`` and 0 words.
     """
     size, start, held, goal = F.col("size"), F.col("start"), F.col("source_size"), F.col("goal")
     passes = F.when((size > 0) & (goal > start), F.sequence(
@@ -111,9 +121,9 @@ def mixed_pieces(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_W
         F.floor(F.col("first") / block_words), F.floor(F.col("last") / block_words)))))
     taken = F.least(F.col("last") + 1, (F.col("block") + 1) * block_words) - F.greatest(
         F.col("first"), F.col("block") * block_words)
-    rows = rows.withColumn("words", F.coalesce(taken, F.lit(0)))
     s = slots.select("slot", F.col("source").alias("_s"), F.col("block").alias("_b"))
-    return rows.join(s, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left").drop(
+    rows = rows.join(s, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
+    return rows.withColumn("words", F.when(F.col("slot").isNotNull(), taken).otherwise(F.lit(0))).drop(
         "_s", "_b", "first", "last")
 
 
@@ -150,7 +160,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     of the target stays whole.
     """
     spark = docs.sparkSession
-    # The schedule is worked out on narrow rows; the texts move once, to join it by what they are.
+    # The schedule is worked out on narrow rows.  The texts move twice: to join it by what they are, and into its order.
     keys = [F.xxhash64("doc_id", "source", "text", F.lit(n)).alias(f"key{n}") for n in (1, 2)]
     sizes = stored(sized(docs.withColumn("key", F.struct(*keys)), "key").where("size > 0"), "mix-sizes")
     targets = stored(source_targets(sizes, cyclic_weights(sizes)), "mix-targets")
@@ -159,9 +169,9 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         F.lit(0).cast("long"), F.floor((goal - start - 1) / held)))).withColumn(
         "block", F.floor((F.col("pass") * held + start) / BLOCK_WORDS))
     slots = slot_schedule(spark, targets).select("slot", F.col("source").alias("_s"), F.col("block").alias("_b"))
-    mixed = copies.join(slots, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
+    mixed = copies.join(slots, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")))
     mixed = mixed.select("document.key.key1", "document.key.key2", "slot")
     # Repeated rows have a place in the mix each, and one of them stands for all.
     texts = docs.select(F.struct(*docs.columns).alias("document"), *keys).withColumn(
         "n", F.row_number().over(Window.partitionBy("key1", "key2").orderBy("key1"))).where("n = 1").drop("n")
-    return texts.join(mixed, ["key1", "key2"]).sortWithinPartitions(F.col("slot").asc_nulls_last()).select("document.*")
+    return texts.join(mixed, ["key1", "key2"]).repartitionByRange("slot").sortWithinPartitions("slot").select("document.*")

@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetops.llm import (
     bpe, common, disclosure, domain_scoring, huffman, main_text, mixing, quality, segment_search, simhash, zip_archives,
@@ -74,6 +75,32 @@ def test_mix_reaches_the_targets(spark, base, texts):
     assert got == by_id(mixing.mix_report(spark, base))
 
 
+def test_the_schedule_decides_the_mix(spark):
+    docs = spark.createDataFrame([(i, "abc"[min(i % 7, 2)], 50 + i % 90) for i in range(900)], "doc_id long, source string, size long")
+    docs = docs.select(F.struct("doc_id").alias("document"), "source", "size", F.xxhash64("doc_id").alias("shuffle_key"))
+    targets = mixing.source_targets(docs, mixing.cyclic_weights(docs))
+    slots, placed = mixing.slot_schedule(spark, targets, 64), mixing.placed_documents(docs, targets)
+    rows, goals = slots.orderBy("slot").collect(), {r.source: r.goal for r in targets.collect()}
+    blocks = {s: -(-g // 64) for s, g in goals.items()}
+    assert [r.slot for r in rows] == list(range(sum(blocks.values())))
+    for s, n in blocks.items():
+        assert sorted(r.block for r in rows if r.source == s) == list(range(n))
+        # Any stretch of the mix holds each source close to its share.
+        for k in range(0, len(rows) - 100, 50):
+            assert abs(sum(r.source == s for r in rows[k:k + 100]) - 100 * n / len(rows)) <= 6
+    words = lambda chosen: mixing.mixed_pieces(placed, chosen, 64).agg(F.sum("words")).first()[0]
+    assert words(slots) == sum(goals.values()) and words(slots.where("false")) == 0
+    assert words(slots.where("slot < 10")) == 640
+
+
+def test_mixed_documents_come_in_the_order_of_the_schedule(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], f"text{i} " * 300) for i in range(400)], "doc_id long, source string, text string")
+    parts = mixing.mix_documents(docs).groupBy(F.spark_partition_id().alias("part")).agg(
+        F.avg((F.col("source") == "b").cast("int")).alias("share"), F.count("*").alias("n")).collect()
+    # The second source weighs twice the first, at every place of the mix.
+    assert sum(r.n for r in parts) == pytest.approx(400, abs=8) and all(abs(r.share - 2 / 3) < 0.15 for r in parts)
+
+
 def test_quality_counts(spark, base, texts):
     for i, r in by_id(quality.quality_report(spark, base)).items():
         words, lines = WORD.findall(texts[i] or ""), [x for x in (texts[i] or "").split("\n") if WORD.search(x)]
