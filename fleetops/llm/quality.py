@@ -8,8 +8,8 @@ makes up a good part of a source does not shift what counts as normal there.
 
 The MCD search runs as grouped sums.  Each concentration step measures every row's distance under the current
 estimate, sums counts and moments by distance bin, and refits on the nearest bins that hold three quarters
-of the group; no group is ever held in one task.  Groups too small for an estimate of their own use that
-of their language over all small sources.
+of the group; no group is ever held in one task.  The same search runs over each language as a whole, and a
+group's estimate is blended with its language's: the fewer rows a group has, the more its language counts.
 
 Defined results for unusual rows: null, empty and blank texts have no words and fail the base rule; repeated rows
 get equal verdicts; an empty table gives an empty result.
@@ -34,7 +34,8 @@ CORE_SHARE = 0.75  # share of a group that the estimate is fitted on
 CORE_SCALE = 1.61  # covariance of that share of normal data in three dimensions, as a factor of the whole's
 STEPS = 6
 BINS_PER_DOUBLING = 32
-MIN_GROUP = 200
+PRIOR_ROWS = 50  # a language's estimate counts as much as this many rows of the group
+PRIOR_WORDS = 5000  # the same for the mean shares that short texts are pulled towards
 # Squared.  Chi-square with 3 degrees of freedom exceeds 16 once in a thousand, but good texts have longer tails.
 MAX_DISTANCE = 50.0
 
@@ -74,38 +75,31 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
 
 
 def _with_vectors(rows: DataFrame) -> DataFrame:
-    """Add the estimation group (lang, unit) and the transformed statistic vector x0, x1, x2."""
-    # Both tables have a row per group.  Written, their size is known, so Spark can join them without a shuffle of the documents.
-    fit = ~F.col("base_failed")
-    sizes = stored(rows.where(fit).groupBy("lang", "source").agg(F.count("*").alias("n")).select(
-        F.col("lang").alias("_l"), F.col("source").alias("_s"), (F.col("n") >= MIN_GROUP).alias("own")), "quality-groups")
-    rows = rows.join(sizes, F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")),
-                     "left").drop("_l", "_s")
-    own = F.coalesce("own", F.lit(False))
-    unit = F.struct("lang", own.alias("own"), F.when(own, F.col("source")).alias("source"))
-    rows = rows.withColumn("unit", F.to_json(unit)).drop("own")
+    """Add the estimation group ``unit`` and the transformed statistic vector x0, x1, x2."""
     sums = ["word_chars", "n_capitals", "n_marks"]
-    means = stored(rows.where(fit).groupBy("unit").agg(*[
-        (F.sum(c) / F.sum("n_words")).alias(f"m{i}") for i, c in enumerate(sums)]), "quality-means")
-    rows = rows.join(means, "unit", "left")
+    held = rows.where(~F.col("base_failed")).groupBy("lang", "source").agg(*[F.sum(c).alias(c) for c in ["n_words", *sums]])
+    whole = Window.partitionBy("lang")
+    means = [((F.col(c) + PRIOR_WORDS * F.sum(c).over(whole) / F.sum("n_words").over(whole)) / (
+        F.col("n_words") + PRIOR_WORDS)).alias(f"m{i}") for i, c in enumerate(sums)]
+    # A row per group.  Written, the table's size is known, so Spark can join it without a shuffle of the documents.
+    means = stored(held.select(_unit("lang", "source").alias("unit"), *means), "quality-means")
+    rows = rows.withColumn("unit", _unit("lang", "source")).join(means, "unit", "left")
     share = lambda i, c: (F.col(c) + SMOOTHING_WORDS * F.col(f"m{i}")) / (F.col("n_words") + SMOOTHING_WORDS)
     return rows.withColumns({f"x{i}": F.log(share(i, c) + 0.01) for i, c in enumerate(sums)}).drop("m0", "m1", "m2")
 
 
-def _estimate(sums: DataFrame) -> DataFrame:
-    """Mean, inverse covariance and log-determinant per unit from summed moments (closed form for 3x3)."""
-    n = F.col("n")
-    mean = [F.col(f"s{i}") / n for i in range(3)]
-    # A small ridge keeps groups of identical texts invertible.
-    c = {(i, j): F.col(f"s{i}{j}") / n - mean[i] * mean[j] + (1e-6 if i == j else 0.0)
-         for i in range(3) for j in range(i, 3)}
-    rows = sums.select("unit", *[m.alias(f"mu{i}") for i, m in enumerate(mean)],
-                       *[v.alias(f"c{i}{j}") for (i, j), v in c.items()])
+def _unit(*columns: str) -> Column:
+    """One text for the values of the columns, nulls included."""
+    return F.to_json(F.array(*columns))
+
+
+def _with_inverse(rows: DataFrame) -> DataFrame:
+    """Add the inverse v00..v22 of the covariance c00..c22 (closed form for 3x3)."""
     a, b, d, e, f, g = (F.col(x) for x in ("c00", "c01", "c02", "c11", "c12", "c22"))
     minors = {"00": e * g - f * f, "01": d * f - b * g, "02": b * f - d * e,
               "11": a * g - d * d, "12": b * d - a * f, "22": a * e - b * b}
     det = F.greatest(a * minors["00"] + b * minors["01"] + d * minors["02"], F.lit(1e-18))
-    return rows.select("unit", "mu0", "mu1", "mu2", *[(m / det).alias(f"v{k}") for k, m in minors.items()])
+    return rows.withColumns({f"v{k}": m / det for k, m in minors.items()})
 
 
 def _distance() -> Column:
@@ -115,35 +109,59 @@ def _distance() -> Column:
 
 
 def robust_scatter(rows: DataFrame) -> DataFrame:
-    """MCD estimate per unit for rows of (unit, x0, x1, x2).
+    """MCD estimate per unit for rows of (unit, x0, x1, x2): its rows ``n_unit``, mean, covariance and inverse.
 
-    Starts from medians and concentrates ``STEPS`` times; every step lowers the determinant or keeps it.
+    Starts from medians and concentrates ``STEPS`` times; every step lowers the determinant or keeps it.  Each
+    estimate is written: it has a row per unit, so joining it needs no shuffle of the rows, however many share a unit.
     """
+    pairs = [(i, j) for i in range(3) for j in range(i, 3)]
     moments = [F.count("*").alias("n")] + [F.sum(f"x{i}").alias(f"s{i}") for i in range(3)] + [
-        F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i in range(3) for j in range(i, 3)]
+        F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in pairs]
     middle = rows.groupBy("unit").agg(*[
         F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(3)])
     spread = lambda i: F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(1e-3))
     fit = middle.select("unit", *[F.col(f"q{i}")[1].alias(f"mu{i}") for i in range(3)], *[
-        (1 / spread(i) / spread(i) if i == j else F.lit(0.0)).alias(f"v{i}{j}") for i in range(3) for j in range(i, 3)])
+        (spread(i) * spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in pairs])
     for _ in range(STEPS):
-        near = rows.join(fit, "unit").withColumn(
+        near = rows.join(stored(_with_inverse(fit), "quality-fit"), "unit").withColumn(
             "bin", F.floor(BINS_PER_DOUBLING * F.log2(1 + _distance())))
         bins = near.groupBy("unit", "bin").agg(*moments)
         group = Window.partitionBy("unit")
         before = F.sum("n").over(group.orderBy("bin")) - F.col("n")
-        core = bins.withColumn("before", before).withColumn("all", F.sum("n").over(group)).where(
-            F.col("before") < CORE_SHARE * F.col("all"))
-        sums = core.groupBy("unit").agg(*[F.sum(c).alias(c) for c in bins.columns if c not in ("unit", "bin")])
-        fit = _estimate(sums)
-    return fit
+        core = bins.withColumn("before", before).withColumn("n_unit", F.sum("n").over(group)).where(
+            F.col("before") < CORE_SHARE * F.col("n_unit"))
+        sums = core.groupBy("unit", "n_unit").agg(*[F.sum(c).alias(c) for c in bins.columns if c not in ("unit", "bin")])
+        mean = [F.col(f"s{i}") / F.col("n") for i in range(3)]
+        # A small ridge keeps groups of identical texts invertible.
+        fit = sums.select("unit", "n_unit", *[m.alias(f"mu{i}") for i, m in enumerate(mean)], *[
+            (F.col(f"s{i}{j}") / F.col("n") - mean[i] * mean[j] + (1e-6 if i == j else 0.0)).alias(f"c{i}{j}") for i, j in pairs])
+    return _with_inverse(fit)
+
+
+def blended(own: DataFrame, wider: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each unit's estimate mixed with its parent's; ``parents`` has (unit, parent).
+
+    The result is the mean and covariance of a mixture of both, in which the parent weighs ``PRIOR_ROWS`` rows.
+    """
+    pairs = [(i, j) for i in range(3) for j in range(i, 3)]
+    theirs = wider.select(F.col("unit").alias("parent"), *[F.col(c).alias(f"p_{c}") for c in wider.columns if c[0] in "mc"])
+    rows = own.join(parents, "unit").join(theirs, "parent")
+    w = F.col("n_unit") / (F.col("n_unit") + PRIOR_ROWS)
+    mix = lambda c: w * F.col(c) + (1 - w) * F.col(f"p_{c}")
+    apart = [F.col(f"mu{i}") - F.col(f"p_mu{i}") for i in range(3)]
+    return _with_inverse(rows.select("unit", *[mix(f"mu{i}").alias(f"mu{i}") for i in range(3)], *[
+        (mix(f"c{i}{j}") + w * (1 - w) * apart[i] * apart[j]).alias(f"c{i}{j}") for i, j in pairs]))
 
 
 def quality_verdicts(docs: DataFrame, *carried: str) -> DataFrame:
     """Statistics, ``base_failed``, ``distance`` (squared, Mahalanobis) and ``kept`` per document."""
     rows = _with_vectors(stored(text_statistics(docs, *carried), "quality-counts"))
-    vectors = stored(rows.where(~F.col("base_failed")).select("unit", "x0", "x1", "x2"), "quality-vectors")
-    fit = stored(robust_scatter(vectors), "quality-fit")  # a row per unit, so joins with it need no shuffle of the rows
+    x = ["x0", "x1", "x2"]
+    vectors = stored(rows.where(~F.col("base_failed")).select("unit", _unit("lang").alias("parent"), *x), "quality-vectors")
+    # One search fits groups and languages together.
+    both = vectors.select(F.explode(F.array("unit", "parent")).alias("unit"), *x)
+    fits = stored(robust_scatter(both), "quality-scatter")
+    fit = stored(blended(fits, fits, vectors.select("unit", "parent").distinct()), "quality-blend")
     judged = rows.join(fit, "unit", "left").withColumn("distance", _distance() / CORE_SCALE)
     return judged.withColumn("kept", ~F.col("base_failed") & (
         F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))

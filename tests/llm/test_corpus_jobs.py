@@ -138,6 +138,23 @@ def test_link_lists_are_outliers(spark):
     assert set(range(500)) <= kept and max(kept) < 1025
 
 
+def test_robust_estimate_equals_a_direct_one(spark):
+    rng = np.random.default_rng(5)
+    good = rng.normal([1.0, 2.0, -1.0], [0.3, 0.1, 0.2], (1500, 3)) @ np.array([[1, 0.4, 0], [0, 1, 0.2], [0, 0, 1]])
+    points = np.vstack([good, rng.normal(6, 0.1, (250, 3))])
+    fit = quality.robust_scatter(spark.createDataFrame(
+        [("u", *map(float, p)) for p in points], "unit string, x0 double, x1 double, x2 double")).first()
+    # Concentrate on the nearest three quarters, with every point held at once.
+    centre, cov = np.median(points, axis=0), np.diag(np.subtract(*np.percentile(points, [75, 25], axis=0)) ** 2 / 1.35**2)
+    for _ in range(quality.STEPS):
+        away = points - centre
+        core = points[np.argsort(np.einsum("ij,jk,ik->i", away, np.linalg.inv(cov), away))[: int(0.75 * len(points))]]
+        centre, cov = core.mean(axis=0), np.cov(core.T, bias=True)
+    assert fit.n_unit == len(points) and [fit.mu0, fit.mu1, fit.mu2] == pytest.approx(centre, abs=0.01)
+    got = np.array([[fit[f"v{min(i, j)}{max(i, j)}"] for j in range(3)] for i in range(3)])
+    assert np.linalg.inv(got) == pytest.approx(cov, rel=0.1, abs=0.002)
+
+
 def test_top_k_equals_all_products(spark, tmp_path):
     rng = np.random.default_rng(2)
     rows = [(i, [float(np.float32(x)) for x in rng.normal(size=10).round(1)]) for i in range(100)]
