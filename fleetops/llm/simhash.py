@@ -30,8 +30,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 SHARD_SIZE = 16_384  # distinct fingerprints per shard, about
-MAX_DEPTH = 12  # the sample can place the radii of this many levels
-SAMPLE_SIZE = 200_000  # fingerprints that the driver fits the top of the tree on, about
+SAMPLE_PER_SHARD = 256  # fingerprints that the driver places the tree's radii with, about: a small share at any size
+MAX_DEPTH = 14  # levels that deal out shards; beyond them shards grow, and are split further in their tasks
 LEAF_SIZE = 1024
 
 
@@ -134,7 +134,7 @@ def similar_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (src, dst) between distinct fingerprints that connect all within ``max_bits`` of each other."""
     n = prints.count()
     depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(max(1, n) / SHARD_SIZE)))))
-    chosen = prints.where(F.pmod(F.xxhash64("print"), F.lit(2**40)) < int(2**40 * min(1.0, SAMPLE_SIZE / max(1, n))))
+    chosen = prints.where(F.pmod(F.xxhash64("print"), F.lit(2**40)) < int(2**40 * SAMPLE_PER_SHARD * 2**depth / max(n, SHARD_SIZE)))
     sample = np.sort(chosen.toPandas()["print"].to_numpy(np.int64)).view(np.uint64) if depth else np.zeros(0, np.uint64)
     pivots, radii = fit_tree(sample, depth, max_bits)
 

@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fleetops.llm import (
@@ -311,8 +312,18 @@ def test_main_text():
     assert [main_text.main_text(x, weights) for x in (None, "", "<p>", "<!-- open", "<script>x")] == [""] * 5
 
 
-def test_near_duplicate_groups(spark, base, texts):
-    prints = {i: simhash.fingerprint(t) for i, t in texts.items()}
+def majority_bits(text: str | None) -> int:
+    words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    runs = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(r.encode(), seed=42) for r in runs]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_near_duplicate_groups(spark, base, texts, monkeypatch):
+    # Several shards, placed by a sample of the fingerprints.
+    monkeypatch.setattr(simhash, "SHARD_SIZE", 8)
+    monkeypatch.setattr(simhash, "SAMPLE_PER_SHARD", 4)
+    prints = {i: majority_bits(t) for i, t in texts.items()}
     group = {i: i for i in prints}
     for _ in prints:
         for i in prints:
