@@ -8,7 +8,7 @@ and a missing entry takes the input's default.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import missing_text
@@ -117,3 +117,30 @@ def settings_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Deployments per recipe, input and chosen value, defaults included."""
     v = input_values(Fleet(spark, base))
     return v.groupBy("recipe", "step", "key", "value").agg(F.count(F.lit(1)).alias("deployments"))
+
+
+def failure_factors(spark: SparkSession, base: str) -> DataFrame:
+    """How often deployments with a choice, or with two together, are in error, against their whole recipe.
+
+    A deployment's choices are its provider and its value for every input that offers choices, defaults included.
+    Their number is fixed by the recipe, so the pairs of a deployment stay few.
+    """
+    fl = Fleet(spark, base)
+    name = F.concat_ws(".", "step", "key")
+    chosen = input_values(fl).where(F.col("type") == "choice").select(
+        "deployment", F.when(F.col("value").isNull(), name).otherwise(F.concat(name, F.lit("="), "value")).alias("choice"))
+    provider = fl.deployments.select("deployment", F.concat(F.lit("provider="), "provider_type").alias("choice"))
+    sets = chosen.unionByName(provider).groupBy("deployment").agg(F.sort_array(F.collect_set("choice")).alias("choices"))
+    judged = fl.deployments.select("deployment", "recipe").join(sets, "deployment").join(
+        fl.readiness.select("deployment", (F.col("verdict") == "error").alias("bad")), "deployment")
+    judged = judged.withColumn("a", F.explode("choices"))
+    others = F.concat(F.array(F.lit(None).cast("string")), F.filter("choices", lambda b: b > F.col("a")))
+    rates = judged.select("recipe", "bad", "a", F.explode(others).alias("b")).groupBy("recipe", "a", "b").agg(
+        F.count("*").alias("deployments"), F.count_if("bad").alias("failed"))
+    # Each deployment has one provider, so these rows add up to the whole recipe.
+    whole = Window.partitionBy("recipe")
+    is_provider = F.col("b").isNull() & F.col("a").startswith("provider=")
+    total = lambda c: F.sum(F.when(is_provider, F.col(c))).over(whole)
+    rate = F.col("failed") / F.col("deployments")
+    return rates.select("recipe", F.col("a").alias("choice_a"), F.col("b").alias("choice_b"), "deployments", "failed",
+                        rate.alias("failure_rate"), F.try_divide(rate, total("failed") / total("deployments")).alias("lift"))

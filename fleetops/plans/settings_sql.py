@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the recipe settings jobs."""
 
+from .status_sql import READINESS_GATE_SQL
+
 VALUES = """
 latest_set AS (
   SELECT deployment, step, key, value FROM (
@@ -54,3 +56,18 @@ SETTINGS_DISTRIBUTION_SQL = f"""
 WITH {VALUES}
 SELECT recipe, step, key, value, count(*) AS deployments FROM vals GROUP BY ALL
 """
+
+FAILURE_FACTORS_SQL = f"""
+WITH {VALUES.rstrip().rstrip(",")},
+choices AS (
+  SELECT deployment, step || '.' || key || coalesce('=' || value, '') AS c FROM vals WHERE type = 'choice'
+  UNION SELECT deployment, 'provider=' || provider_type FROM deployments),
+judged AS (SELECT d.deployment, d.recipe, g.verdict = 'error' AS bad FROM deployments d JOIN ({READINESS_GATE_SQL}) g USING (deployment)),
+sets AS (
+  SELECT deployment, c AS choice_a, NULL AS choice_b FROM choices
+  UNION ALL SELECT x.deployment, x.c, y.c FROM choices x JOIN choices y ON x.deployment = y.deployment AND x.c < y.c),
+recipe_rates AS (SELECT recipe, avg(bad::int) AS rate FROM judged GROUP BY recipe)
+SELECT recipe, choice_a, choice_b, count(*) AS deployments, count(*) FILTER (bad) AS failed, avg(bad::int) AS failure_rate,
+       avg(bad::int) / nullif(any_value(rate), 0) AS lift
+FROM sets JOIN judged USING (deployment) JOIN recipe_rates USING (recipe) GROUP BY recipe, choice_a, choice_b
+"""

@@ -45,6 +45,7 @@ SCHEMAS = {
     "metric_samples": """
         sample_id bigint, target_id bigint, deployment string, metric string, ts timestamp,
         value double, ingested_at timestamp""",
+    "agent_health": "beat_id bigint, deployment string, agent string, ts timestamp, healthy boolean",
     "action_results": """
         result_id bigint, deployment string, run_id bigint, unit string, action string,
         test_name string, status string, stdout string, started_at timestamp,
@@ -63,6 +64,7 @@ ROW_IDS = {
     "yaml_files": "file_id",
     "log_lines": "line_id",
     "metric_samples": "sample_id",
+    "agent_health": "beat_id",
     "action_results": "result_id",
     "task_attempts": "attempt_id",
 }

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["recipes", "deployments", "step_settings", "status_snapshots", "kv_log", "yaml_files", "resource_dumps",
-          "log_lines", "scrape_targets", "metric_samples", "action_results", "task_attempts"]
+          "log_lines", "scrape_targets", "metric_samples", "agent_health", "action_results", "task_attempts"]
 
 
 def data_root() -> str:
