@@ -167,8 +167,9 @@ def _listed(spans: str) -> Column:
 def privacy_report(spark: SparkSession, base: str) -> DataFrame:
     """Counts and places of the personal data in every document, and of the terms that reveal it."""
     rows = with_private_spans(corpus_table(spark, base, "documents"), "doc_id")
-    counts = [F.size(F.filter("base", lambda s, no=no: s["kind"] == no)).cast("long").alias(f"n_{k}")
-              for no, k in enumerate(KINDS[:4])]
+    # A second parameter of the lambda would be the item's index.
+    count = lambda no: F.size(F.filter("base", lambda s: s["kind"] == no)).cast("long")
+    counts = [count(no).alias(f"n_{k}") for no, k in enumerate(KINDS[:4])]
     return rows.select("document.doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"),
                        _listed("spans").alias("spans"))
 

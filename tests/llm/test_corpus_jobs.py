@@ -199,6 +199,7 @@ def test_private_spans(spark, tmp_path):
         spans = [f"{k}:{m.start()}:{m.end()}" for k, (p, ok) in rules.items() for m in re.finditer(p, texts[i] or "") if ok(m[0])]
         assert r.spans == ",".join(spans)
         assert r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s.startswith(k) for s in spans) for k in rules]
 
 
 def test_texts_with_very_many_matches(spark):
