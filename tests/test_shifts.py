@@ -50,3 +50,20 @@ def test_shifts_equal_a_plain_pass(spark, monkeypatch, part):
     got = sorted(map(tuple, shifts.level_shifts(numbered, ["name"], "value").collect()))
     assert got == sorted((name, *row) for name, values in series.items() for row in expected(values))
     assert {r[0] for r in got} == {"steps", "climb", "there and back", "just enough"}
+
+
+def test_many_short_series_are_scored_together(spark, monkeypatch):
+    """One call takes the samples of many series, and no moment looks at the values of two."""
+    rows = [(f"s{i}", p, float(p >= 10) if i % 3 else float(i)) for i in range(500) for p in range(20)]
+    samples = spark.createDataFrame(rows, "name string, position long, value double")
+    calls = spark.sparkContext.accumulator(0)
+    score = shifts.runs_of
+
+    def counted(*args):
+        calls.add(1)
+        return score(*args)
+
+    monkeypatch.setattr(shifts, "runs_of", counted)
+    got = sorted(map(tuple, shifts.level_shifts(samples, ["name"], "value").collect()))
+    assert got == sorted((f"s{i}", 10, 100, 0.0, 1.0) for i in range(500) if i % 3)
+    assert 0 < calls.value < 50
