@@ -15,22 +15,19 @@ def _slot(ts: str) -> F.Column:
 
 
 def healthy_windows(samples: DataFrame, beats: DataFrame) -> DataFrame:
-    """(deployment, slot, healthy, healthy_before, last_slot) for every window of a deployment's period and the one after it.
+    """(deployment, slot, healthy, healthy_before, last) for every window with a sample or heartbeat of a deployment.
 
-    ``healthy_before`` counts the earlier windows in which some agent could scrape, so a stretch of any length
-    is counted by two of its rows.
+    ``last`` marks one more row, for the window after the deployment's period.  ``healthy_before`` counts the earlier
+    windows in which some agent could scrape, so a stretch of any length is counted by two of its rows, and windows
+    in which nothing was heard need none.
     """
-    seen = samples.select("deployment", _slot("ts").alias("slot"), F.lit(False).alias("healthy"), F.lit(True).alias("sampled")).unionByName(
-        beats.select("deployment", _slot("ts").alias("slot"), F.coalesce("healthy", F.lit(False)).alias("healthy"),
-                     F.lit(False).alias("sampled")))
-    seen = seen.groupBy("deployment", "slot").agg(F.max("healthy").alias("healthy"), F.max("sampled").alias("sampled"))
-    spans = seen.groupBy("deployment").agg(
-        F.min(F.when(F.col("sampled"), F.col("slot"))).alias("first_slot"), F.max("slot").alias("last_slot"))
-    every = spans.where("first_slot is not null").select(
-        "deployment", "last_slot", F.explode(F.sequence("first_slot", F.col("last_slot") + 1)).alias("slot"))
-    every = every.join(seen.drop("sampled"), ["deployment", "slot"], "left").withColumn(
-        "healthy", F.coalesce("healthy", F.lit(False)))
-    # A deployment has one row per window here, so its share of the samples does not matter.
+    seen = samples.select("deployment", _slot("ts").alias("slot"), F.lit(False).alias("healthy")).unionByName(
+        beats.select("deployment", _slot("ts").alias("slot"), F.coalesce("healthy", F.lit(False)).alias("healthy")))
+    seen = seen.groupBy("deployment", "slot").agg(F.max("healthy").alias("healthy"))
+    after = seen.groupBy("deployment").agg((F.max("slot") + 1).alias("slot"))
+    every = seen.withColumn("last", F.lit(False)).unionByName(
+        after.select("deployment", "slot", F.lit(False).alias("healthy"), F.lit(True).alias("last")))
+    # A deployment has at most one row per window here, so its share of the samples does not matter.
     earlier = Window.partitionBy("deployment").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     return every.withColumn("healthy_before", F.coalesce(F.count_if("healthy").over(earlier), F.lit(0)))
 
@@ -49,9 +46,9 @@ def outages(samples: DataFrame, beats: DataFrame) -> DataFrame:
     seen = seen.select(*target, "slot", "failed", (F.col("usable") & ~F.col("failed")).alias("up"))
     agents = healthy_windows(samples, beats)
     # The window after the period counts as up, which closes an outage that lasts to the end.
-    ends = seen.select(*target).distinct().join(agents.where("slot > last_slot").select("deployment", "slot"), "deployment").select(
+    ends = seen.select(*target).distinct().join(agents.where("last").select("deployment", "slot"), "deployment").select(
         *target, "slot", F.lit(False).alias("failed"), F.lit(True).alias("up"))
-    rows = seen.unionByName(ends).join(agents.drop("last_slot"), ["deployment", "slot"])
+    rows = seen.unionByName(ends).join(agents.drop("last"), ["deployment", "slot"])
     order = Window.partitionBy(*target).orderBy("slot")
     earlier, sofar = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
     # Each row belongs to the stretch that begins after the last window in which the target was up.
