@@ -119,11 +119,14 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         F.min("context").alias("low"), F.max("context").alias("high")).groupBy("entity", "term").agg(
         F.count("*").alias("both"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     pairs = stored(pairs.drop("low", "high").join(holding, "entity"), "disclosure-pairs")
-    # Only candidate terms are counted, once per different text, which a hash stands for.
+    # Equal texts, known by a hash, count once.  Only those with copies are shuffled; of the others each task adds up
+    # its own terms first, so what is shuffled grows no faster than the corpus.
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).select(F.xxhash64("text").alias("doc"), "text")
-    used = texts.select("doc", F.explode(_terms(words_of(F.col("text")))).alias("term")).join(
-        pairs.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("uses"))
-    n = texts.select("doc").distinct().count()
+    sizes = stored(texts.groupBy("doc").agg(F.count("*").alias("copies")), "disclosure-texts")
+    copied = stored(sizes.where("copies > 1").select("doc"), "disclosure-copies")
+    once = texts.join(copied, "doc", "left_anti").union(texts.join(copied, "doc", "left_semi").dropDuplicates(["doc"]))
+    used = once.select(F.explode(_terms(words_of(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
+    n = sizes.count()
     # A word cut off at the edge of a context may be rarer as a word of its own.
     shared = F.log2(n * F.col("both") / (F.greatest("uses", "both") * F.col("holding")))
     own = F.greatest(F.log2(n / F.col("holding")), F.lit(1e-9))
