@@ -10,8 +10,9 @@ A text's score is its target loss less its background loss, in bits per word; th
 
 Neither model counts the text that it is judging, so good documents do not score well just for being labelled.
 
-Counts are tables that grow with the corpus; each document's pairs are counted and then joined with them.
-Words and pairs go by 64-bit hashes.
+Texts are kept in blocks of bounded size, as word hashes.  Each block counts its own word pairs and gets their totals
+over all blocks back, so only packed counts are shuffled, never texts or rows of single pairs.  Words and pairs go
+by 64-bit hashes.
 
 Defined results for unusual rows: null, empty and blank texts have no words and null losses; repeated rows count
 as often as they occur and score alike; without labelled documents both models agree and all scores are 0.
@@ -24,87 +25,141 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetops.llm.common import corpus_table, stored, words_of
+from fleetops.llm.common import corpus_table, open_read, open_write, stored
+from fleetops.llm.tallies import SECTIONS, add_up, sections, totals_of
+from fleetops.session import run_dir
 
 START = 0  # the context of a text's first word
+ANY = 1  # stands for all words, or all contexts, in the key of a word's own count
 SMOOTHING = 20.0  # weight of the plain word frequencies, in occurrences of the context
+BLOCK_BYTES = 1 << 23  # text of a block; a longer text has a block of its own
 
 
-def word_pairs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(index of the text, context, word, pair) of every word of the texts."""
-    split = [(t or "").encode().split() for t in texts]
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
-    codes, words = pd.factorize(np.fromiter(chain.from_iterable(split), object, sizes.sum()))
-    word = pd.util.hash_array(words, categorize=False)[codes].view(np.int64)
-    context = np.roll(word, 1)
-    context[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
-    return np.repeat(np.arange(len(split)), sizes), context, word, context * np.int64(0x9E3779B97F4A7C1) + word
+def block_path(folder: str, block: str) -> str:
+    return f"{folder}/{block}.parquet"
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """(pair, n, t, word_n, word_t, context_n, context_t): occurrences in all documents (n) and in good ones (t).
+def text_blocks(docs: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Write the words of (doc_id, text) in blocks; returns (doc_id, block, place, n_words), ``place`` by order in the block."""
 
-    ``docs`` has (text, is_target).
-    """
+    def write(ids: list, texts: list[bytes], block: str) -> pa.RecordBatch:
+        split = [t.split() for t in texts]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        codes, words = pd.factorize(np.fromiter(chain.from_iterable(split), object, sizes.sum()))
+        with open_write(block_path(folder, block)) as out:
+            pq.write_table(pa.table({"code": codes.astype(np.int32)}), out, compression="zstd", use_dictionary=False,
+                           column_encoding={"code": "BYTE_STREAM_SPLIT"}, store_schema=False)
+        with open_write(block_path(folder, f"{block}-words")) as out:
+            pq.write_table(pa.table({"word": pd.util.hash_array(words, categorize=False)}), out, use_dictionary=False)
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array([block] * len(ids)), pa.array(range(len(ids)), pa.int32()),
+                                           pa.array(sizes)], ["doc_id", "block", "place", "n_words"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A retried task writes files of its own; only rows of finished tasks name theirs.
+        task = TaskContext.get()
+        name = f"{task.partitionId()}-{task.taskAttemptId()}"
+        ids, texts, size, number = [], [], 0, 0
         for batch in batches:
-            text, context, word, pair = word_pairs(batch["text"])
-            good = batch["is_target"].to_numpy(bool)[text]
-            distinct, first, back = np.unique(pair, return_index=True, return_inverse=True)
-            yield pd.DataFrame({"pair": distinct, "context": context[first], "word": word[first],
-                                "n": np.bincount(back, minlength=len(distinct)),
-                                "t": np.bincount(back[good], minlength=len(distinct))})
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                text = (text.as_py() or "").encode()
+                if ids and size + len(text) > block_bytes:
+                    yield write(ids, texts, f"{name}-{number}")
+                    ids, texts, size, number = [], [], 0, number + 1
+                ids.append(doc_id.as_py())
+                texts.append(text)
+                size += len(text)
+        if ids:
+            yield write(ids, texts, f"{name}-{number}")
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.select("doc_id", "text").mapInArrow(blocks, f"doc_id {kind}, block string, place int, n_words long"),
+                  "domain-texts")
+
+
+def block_keys(rows: pa.Table, folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, keys, use) of the words in one block, whose ``rows`` are in order.
+
+    ``keys`` are the block's sorted distinct keys.  ``use`` has the place in them of each word's pair with its context,
+    of the context alone and of the word alone.
+    """
+    block = rows["block"][0].as_py()
+    with open_read(block_path(folder, block)) as codes, open_read(block_path(folder, f"{block}-words")) as words:
+        word = pq.read_table(words)["word"].to_numpy()[pq.read_table(codes)["code"].to_numpy()]
+    sizes = rows["n_words"].to_numpy()
+    context = np.roll(word, 1)
+    context[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    key = lambda context, word: context * np.uint64(0x9E3779B97F4A7C15) + word
+    keys, use = np.unique(np.concatenate([key(context, word), key(context, np.uint64(ANY)), key(np.uint64(ANY), word)]),
+                          return_inverse=True)
+    return np.repeat(np.arange(len(sizes)), sizes), keys, use.reshape(3, -1)
 
-    counts = docs.select("text", "is_target").mapInPandas(count, "pair long, context long, word long, n long, t long")
-    both = lambda of="": [F.sum("n").alias(f"{of}n"), F.sum("t").alias(f"{of}t")]
-    counts = stored(counts.groupBy("pair", "context", "word").agg(*both()), "domain-pairs")
-    words = stored(counts.groupBy("word").agg(*both("word_")), "domain-words")
-    contexts = stored(counts.groupBy("context").agg(*both("context_")), "domain-contexts")
-    return stored(counts.join(words, "word").join(contexts, "context").drop("word", "context"), "domain-counts")
 
+def block_number(texts: DataFrame) -> int:
+    return max(1, texts.select("block").distinct().count())
 
-def domain_scores(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """(doc_id, n_words, target_loss, background_loss, score) for documents with (doc_id, text, is_target)."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            text, context, word, pair = word_pairs(batch["text"])
-            own = pd.DataFrame({"text": text, "context": context, "word": word, "pair": pair})
-            for name in ("context", "word", "pair"):
-                own[f"own_{name}"] = own.groupby(["text", name])[name].transform("size")
-            own = own.drop_duplicates(["text", "pair"])
-            yield own.assign(key=batch["key"].to_numpy()[own["text"]], is_target=batch["is_target"].to_numpy(bool)[own["text"]])[
-                ["key", "is_target", "pair", "own_pair", "own_word", "own_context"]]
-
-    # Repeated rows share a key, and their mean loss is that of each.  Spark takes the counted pairs for as few as
-    # the documents and would send them to all tasks, so both tables are merged.
-    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    pairs = docs.select("key", "text", "is_target").mapInPandas(
-        count, "key long, is_target boolean, pair long, own_pair long, own_word long, own_context long").join(
-        counts.hint("merge"), "pair")
-    n, t = (float(x or 0) for x in counts.agg(F.sum("n"), F.sum("t")).first())
-    scale = t / (n or 1.0)
-    # A text's own words are taken out of what the models have read; otherwise each would know its own texts by heart.
-    others = lambda c, own: F.col(c) - F.when(F.col("is_target"), F.col(own)).otherwise(0)
-    usual = F.col("word_n") / F.lit(n or 1.0)
-    usual_target = (usual + others("word_t", "own_word") / F.lit(t)) / 2 if t else usual
-    target = (others("t", "own_pair") + SMOOTHING * usual_target) / (others("context_t", "own_context") + SMOOTHING)
-    background = ((F.col("n") - F.col("own_pair")) * scale + SMOOTHING * usual) / (
-        (F.col("context_n") - F.col("own_context")) * scale + SMOOTHING)
-    mean = lambda p: F.sum(-F.log2(p) * F.col("own_pair")) / F.sum("own_pair")
-    means = pairs.groupBy("key").agg(mean(target).alias("target_loss"), mean(background).alias("background_loss"))
-    rows = docs.select("doc_id", "key", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
-    return rows.join(means, "key", "left").drop("key").withColumn("score", F.col("target_loss") - F.col("background_loss"))
+def pair_counts(texts: DataFrame, folder: str) -> DataFrame:
+    """Occurrences of every block's pairs, contexts and words in all documents and in good ones.
+
+    ``texts`` has the columns of ``text_blocks`` and is_target.
+    """
+    number = block_number(texts)
+
+    def count(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        text, keys, use = block_keys(rows, folder)
+        good = rows["is_target"].to_numpy()[text]
+        counts = np.stack([np.bincount(u.ravel(), minlength=len(keys)) for u in (use, use[:, good])])
+        return sections(rows["block"][0].as_py(), keys, counts, number)
+
+    # Rows are short but stand for whole blocks, so the number of tasks follows the blocks and not the rows' size.
+    parts = texts.repartition(number, "block").groupBy("block").applyInArrow(count, SECTIONS)
+    return stored(add_up(parts, 2, number), "domain-counts")
+
+
+def domain_scores(texts: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, n_words, target_loss, background_loss, score) for the texts that ``pair_counts`` has counted."""
+    total, good_total = (float(x or 0) for x in texts.agg(
+        F.sum("n_words"), F.sum(F.when(F.col("is_target"), F.col("n_words")))).first())
+    scale = good_total / (total or 1.0)
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        text, keys, use = block_keys(rows, folder)
+        n, t = totals_of(answers, 2)[:, use]
+        # A text's own words are taken out of what the models have read; otherwise each would know its own texts by heart.
+        _, same, times = np.unique(text * len(keys) + use, return_inverse=True, return_counts=True)
+        own = times[same].reshape(use.shape)
+        t = t - own * rows["is_target"].to_numpy()[text]
+        usual = n[2] / (total or 1.0)
+        usual_target = (usual + t[2] / good_total) / 2 if good_total else usual
+        target = (t[0] + SMOOTHING * usual_target) / (t[1] + SMOOTHING)
+        background = ((n[0] - own[0]) * scale + SMOOTHING * usual) / ((n[1] - own[1]) * scale + SMOOTHING)
+        sizes = rows["n_words"].to_numpy()
+        losses = [pa.array(np.bincount(text, -np.log2(p), len(sizes)) / np.maximum(sizes, 1), mask=sizes == 0)
+                  for p in (target, background)]
+        return pa.table([rows["doc_id"], rows["n_words"], *losses], names=["doc_id", "n_words", "target_loss", "background_loss"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    number = block_number(texts)
+    by_block = lambda df: df.repartition(number, "block").groupBy("block")
+    return by_block(texts).cogroup(by_block(counts)).applyInArrow(
+        score, f"doc_id {kind}, n_words long, target_loss double, background_loss double").withColumn(
+        "score", F.col("target_loss") - F.col("background_loss"))
 
 
 def domain_report(spark: SparkSession, base: str) -> DataFrame:
     """Score every document against the documents labelled as good and not toxic."""
-    docs = corpus_table(spark, base, "documents").select("doc_id", "text")
+    folder = run_dir(spark, "domain-blocks")
+    texts = text_blocks(corpus_table(spark, base, "documents"), folder)
     good = corpus_table(spark, base, "labels").groupBy("doc_id").agg(
         F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("is_target"))
     # Labels grow with the corpus, so they are merged in at every size and never sent to all tasks.
-    labelled = docs.join(good.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
-    return domain_scores(labelled, pair_counts(labelled))
+    labelled = stored(texts.join(good.hint("merge"), "doc_id", "left").withColumn(
+        "is_target", F.coalesce("is_target", F.lit(False))), "domain-labelled")
+    return domain_scores(labelled, pair_counts(labelled, folder), folder)

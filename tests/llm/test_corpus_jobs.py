@@ -5,11 +5,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetops.llm import (
     bpe, common, disclosure, domain_scoring, huffman, main_text, mixing, quality, segment_search, simhash, zip_archives,
 )
+from fleetops.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, document string"
@@ -384,6 +387,41 @@ def test_rare_topic_words_tell_texts_apart(spark, tmp_path):
     assert all(got[i].score < got[i + 1].score for i in range(108, 116, 2))
 
 
+def test_domain_scores_equal_a_plain_count(spark, base, texts, monkeypatch):
+    """Also when a block holds few texts."""
+    monkeypatch.setattr(domain_scoring.text_blocks, "__defaults__", (900,))
+    split = {i: (t or "").encode().split() for i, t in texts.items()}
+    good = set(range(0, 40, 2))
+    count = lambda ids: [Counter(k for i in ids for k in kind(split[i])) for kind in (
+        lambda w: zip([None, *w], w), lambda w: [None, *w][:len(w)], lambda w: w)]
+    n, t, total, good_total = count(split), count(good), sum(map(len, split.values())), sum(len(split[i]) for i in good)
+    got = by_id(domain_scoring.domain_report(spark, base))
+    assert got.keys() == split.keys()
+    for i, words in split.items():
+        own, losses = count([i]), [0.0, 0.0]
+        for keys in zip(zip([None, *words], words), [None, *words], words):
+            pair, context, _ = (n[k][key] - own[k][key] for k, key in enumerate(keys))
+            good_pair, good_context, good_word = (t[k][key] - own[k][key] * (i in good) for k, key in enumerate(keys))
+            usual = n[2][keys[2]] / total
+            losses[0] -= math.log2((good_pair + 10 * (usual + good_word / good_total)) / (good_context + 20))
+            losses[1] -= math.log2((pair * good_total / total + 20 * usual) / (context * good_total / total + 20))
+        assert got[i].n_words == len(words)
+        assert (got[i].target_loss, got[i].background_loss) == (
+            pytest.approx([x / len(words) for x in losses]) if words else (None, None))
+
+
+def test_domain_counts_take_few_bytes_a_word(spark, tmp_path):
+    """Invented texts in which nearly every pair of words is new."""
+    rng = random.Random(8)
+    texts = [(i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(1000))) for i in range(200)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    written = lambda: {f: f.stat().st_size for f in Path(checkpoint_root(spark)).glob("fleetops/domain-*/**/*.parquet")}
+    before = written()
+    assert domain_scoring.domain_report(spark, str(tmp_path)).count() == 200
+    assert 0 < sum(size for f, size in written().items() if f not in before) < 10 * 200_000
+
+
 def test_operators_accept_empty_tables(spark, tmp_path):
     for name, schema in (("documents", SCHEMA), ("labels", "doc_id long, quality int, toxic int"),
                          ("embeddings", "vec_id long, embedding array<float>"), ("pages", "page_id long, url string, html string")):
