@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fleetops.llm.common import corpus_table, open_read, open_write, stored
+from fleetops.llm.tallies import SECTIONS, add_up, sections, totals_of
 from fleetops.session import run_dir
 
 LONGEST = 4
@@ -148,18 +149,41 @@ def longer_phrases(phrases: pa.Table, folder: str, side: str) -> pa.Table:
     phrase, partner, size, *found = neighbours(before, rows[here], rows[there], phrases["size"].to_numpy())
     head, tail = (partner, phrase) if side == "left" else (phrase, partner)
     ids, found = phrases["phrase"].to_numpy(), dict(zip((here, there), found))
-    longer = pa.table({"head": ids[head], "tail": ids[tail], "size": size, "place": found["place"] + (shard << 32),
-                       "mirror": found["mirror"]})
-    return longer.sort_by([("head", "ascending"), ("tail", "ascending")])  # repeated heads pack well in the shuffle
+    return pa.table({"head": ids[head], "tail": ids[tail], "size": size, "place": found["place"] + (shard << 32),
+                     "mirror": found["mirror"]})
 
 
-def extend(phrases: DataFrame, shards: DataFrame, tasks: int, folder: str, side: str) -> DataFrame:
-    """Search every shard's index for phrases one word longer than its known ones."""
-    def search(known: pa.Table) -> pa.Table:
-        return longer_phrases(known, folder, side)
+def short_keys(phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, use): the sorted distinct 40-bit hashes of phrases, as high bits, and the place in them of each phrase's own."""
+    mixed = phrases["head"].to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + phrases["tail"].to_numpy().view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.unique((mixed ^ (mixed >> np.uint64(29))) & np.uint64(2**64 - 2**24), return_inverse=True)
 
-    known = phrases.select(shard_of("place"), "phrase", "size", "place", "mirror").join(shards, "shard")
-    return known.repartition(tasks, "shard").groupBy("shard").applyInArrow(search, PHRASES)
+
+def extend(phrases: DataFrame, shards: DataFrame, tasks: int, folder: str, side: str, at_least: int) -> DataFrame:
+    """Search every shard's index for phrases one word longer than its known ones.
+
+    Most of them are rare in all shards.  Short hashes are counted first, and phrases whose hash has fewer than
+    ``at_least`` uses are left out.  Phrases that share a hash only raise its count, so no frequent one is lost.
+    """
+    def count(known: pa.Table) -> pa.Table:
+        longer = longer_phrases(known, folder, side)
+        keys, use = short_keys(longer)
+        sizes = np.bincount(use, longer["size"].to_numpy(), len(keys)).astype(np.int64)
+        return sections(str(known["shard"][0]), keys, sizes[None], tasks)
+
+    def search(known: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(answers):
+            return pa.table({name: pa.array([], pa.int64()) for name in ("head", "tail", "size", "place", "mirror")})
+        longer = longer_phrases(known, folder, side)
+        longer = longer.filter(pa.array(totals_of(answers, 1)[0][short_keys(longer)[1]] >= at_least))
+        return longer.sort_by([("head", "ascending"), ("tail", "ascending")])  # repeated heads pack well in the shuffle
+
+    known = phrases.select(shard_of("place"), "phrase", "size", "place", "mirror").join(shards, "shard") \
+        .repartition(tasks, "shard")
+    answers = add_up(known.groupBy("shard").applyInArrow(count, SECTIONS), 1, tasks).withColumn(
+        "shard", F.col("block").cast("long")).repartition(tasks, "shard")
+    return known.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(search, PHRASES)
 
 
 def shard_of(place: str) -> Column:
@@ -231,7 +255,7 @@ def collocations(docs: DataFrame, at_least: int = AT_LEAST, per_language: int =
         "mirror", F.col("place").bitwiseAND(2**32 - 1)), "phrases-1")
     known = [described(level, None)]
     for length in range(2, LONGEST + 1):
-        found = extend(level, shards, tasks, folder, "left" if length % 2 else "right")
+        found = extend(level, shards, tasks, folder, "left" if length % 2 else "right", at_least)
         level = stored(frequent(found, ["head", "tail"], at_least), f"phrases-{length}")
         known.append(stored(described(level, known[-1]), f"phrase-texts-{length}"))
 

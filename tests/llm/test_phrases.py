@@ -64,3 +64,17 @@ def test_scores_are_exact_beyond_64_bits(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None)], [("one", "en")]])
 def test_tables_without_phrases(spark, rows):
     assert phrases.collocations(spark.createDataFrame(rows, "text string, lang string")).count() == 0
+
+
+def test_rare_phrases_stay_in_their_shards(spark, monkeypatch):
+    """Made-up texts of frequent words in which no two words are often neighbours."""
+    rng, counted, frequent = random.Random(9), [], phrases.frequent
+
+    def counting(rows, keys, at_least):
+        counted.append((keys[0], rows.count()))
+        return frequent(rows, keys, at_least)
+
+    monkeypatch.setattr(phrases, "frequent", counting)
+    texts = [(" ".join(f"w{rng.randrange(50)}" for _ in range(200)), "en") for _ in range(20)]
+    assert phrases.collocations(spark.createDataFrame(texts, "text string, lang string")).count() == 0
+    assert counted[0][1] >= 50 and [n for key, n in counted if key == "head"] == [0, 0, 0]
