@@ -35,7 +35,8 @@ from fleetops.llm.tallies import SECTIONS, add_up, sections, totals_of
 from fleetops.session import run_dir
 
 START = 0  # the context of a text's first word
-ANY = 1  # stands for all words, or all contexts, in the key of a word's own count
+ANY = 1  # stands for all contexts in the key of a word's own count
+KINDS = 4  # counts of a key: its uses, those in good documents, and for both how many of them are no context
 SMOOTHING = 20.0  # weight of the plain word frequencies, in occurrences of the context
 BLOCK_BYTES = 1 << 23  # text of a block; a longer text has a block of its own
 
@@ -85,7 +86,7 @@ def block_keys(rows: pa.Table, folder: str) -> tuple[np.ndarray, np.ndarray, np.
     """(text, keys, use) of the words in one block, whose ``rows`` are in order.
 
     ``keys`` are the block's sorted distinct keys.  ``use`` has the place in them of each word's pair with its context,
-    of the context alone and of the word alone.
+    of the context alone and of the word alone.  A word has one key, also as a context.
     """
     block = rows["block"][0].as_py()
     with open_read(block_path(folder, block)) as codes, open_read(block_path(folder, f"{block}-words")) as words:
@@ -94,7 +95,7 @@ def block_keys(rows: pa.Table, folder: str) -> tuple[np.ndarray, np.ndarray, np.
     context = np.roll(word, 1)
     context[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
     key = lambda context, word: context * np.uint64(0x9E3779B97F4A7C15) + word
-    keys, use = np.unique(np.concatenate([key(context, word), key(context, np.uint64(ANY)), key(np.uint64(ANY), word)]),
+    keys, use = np.unique(np.concatenate([key(context, word), key(np.uint64(ANY), context), key(np.uint64(ANY), word)]),
                           return_inverse=True)
     return np.repeat(np.arange(len(sizes)), sizes), keys, use.reshape(3, -1)
 
@@ -104,9 +105,10 @@ def block_number(texts: DataFrame) -> int:
 
 
 def pair_counts(texts: DataFrame, folder: str) -> DataFrame:
-    """Occurrences of every block's pairs, contexts and words in all documents and in good ones.
+    """Occurrences of every block's pairs and words in all documents and in good ones.
 
-    ``texts`` has the columns of ``text_blocks`` and is_target.
+    Nearly every word is the context of the next, so contexts are counted by the few uses in which a word is none: at the
+    end of a text.  ``texts`` has the columns of ``text_blocks`` and is_target.
     """
     number = block_number(texts)
 
@@ -114,12 +116,13 @@ def pair_counts(texts: DataFrame, folder: str) -> DataFrame:
         rows = rows.sort_by("place")
         text, keys, use = block_keys(rows, folder)
         good = rows["is_target"].to_numpy()[text]
-        counts = np.stack([np.bincount(u.ravel(), minlength=len(keys)) for u in (use, use[:, good])])
+        pairs, contexts, words = ([np.bincount(u, minlength=len(keys)) for u in (one, one[good])] for one in use)
+        counts = np.stack([p + w for p, w in zip(pairs, words)] + [w - c for w, c in zip(words, contexts)])
         return sections(rows["block"][0].as_py(), keys, counts, number)
 
     # Rows are short but stand for whole blocks, so the number of tasks follows the blocks and not the rows' size.
     parts = texts.repartition(number, "block").groupBy("block").applyInArrow(count, SECTIONS)
-    return stored(add_up(parts, 2, number), "domain-counts")
+    return add_up(parts, KINDS, number)
 
 
 def domain_scores(texts: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
@@ -131,9 +134,10 @@ def domain_scores(texts: DataFrame, counts: DataFrame, folder: str) -> DataFrame
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
         text, keys, use = block_keys(rows, folder)
-        n, t = totals_of(answers, 2)[:, use]
+        totals = totals_of(answers, KINDS)
+        n, t = np.stack([totals[:2, use[0]], (totals[:2] - totals[2:])[:, use[1]], totals[:2, use[2]]], axis=1)
         # A text's own words are taken out of what the models have read; otherwise each would know its own texts by heart.
-        _, same, times = np.unique(text * len(keys) + use, return_inverse=True, return_counts=True)
+        _, same, times = np.unique((text * 3 + np.arange(3)[:, None]) * len(keys) + use, return_inverse=True, return_counts=True)
         own = times[same].reshape(use.shape)
         t = t - own * rows["is_target"].to_numpy()[text]
         usual = n[2] / (total or 1.0)

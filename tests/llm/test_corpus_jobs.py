@@ -422,6 +422,17 @@ def test_domain_counts_take_few_bytes_a_word(spark, tmp_path):
     assert 0 < sum(size for f, size in written().items() if f not in before) < 10 * 200_000
 
 
+def test_a_word_has_one_key_also_as_a_context(spark, tmp_path):
+    """Keys take most of the disk that scoring needs, so none may be sent twice."""
+    folder = str(tmp_path / "blocks")
+    docs = spark.createDataFrame([(1, "a b a c"), (2, "b c")], "doc_id long, text string").coalesce(1)
+    rows = domain_scoring.text_blocks(docs, folder).orderBy("place").toArrow()
+    _, keys, use = domain_scoring.block_keys(rows, folder)
+    pairs, words = 6, 3
+    assert len(keys) == pairs + words + 1  # and the start of a text
+    assert use[1, 1] == use[2, 0]
+
+
 def test_operators_accept_empty_tables(spark, tmp_path):
     for name, schema in (("documents", SCHEMA), ("labels", "doc_id long, quality int, toxic int"),
                          ("embeddings", "vec_id long, embedding array<float>"), ("pages", "page_id long, url string, html string")):
