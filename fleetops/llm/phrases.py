@@ -8,6 +8,10 @@ gives every longer phrase with its count and its own pair of ranges; steps go ri
 Counts are summed over shards after each step, and only phrases that are frequent in the whole corpus are extended
 further.  This loses nothing, as no phrase is more frequent than its parts.
 
+Frequent phrases are numbered, and a longer phrase goes by the numbers of its beginning and its ending.  Shards send
+these packed, dealt out into sections, and get the numbers of the frequent ones back in the order in which they sent them.
+There is never a row per shard and phrase.
+
 Defined results for unusual rows: null and empty texts hold no words; a null language is ``und``; repeated rows count
 each time; an empty table has no phrases.
 """
@@ -18,13 +22,15 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetops.llm.common import corpus_table, open_read, open_write, stored
-from fleetops.llm.tallies import SECTIONS, add_up, sections, totals_of
+from fleetops.llm.tallies import packed, unpacked
 from fleetops.session import run_dir
 
 LONGEST = 4
@@ -34,9 +40,11 @@ PER_LANGUAGE = 2000
 SHARD_BYTES = 1 << 24  # text of a shard; a longer text has a shard of its own
 SCORE_UNIT = 2_000_000
 
-# A place is a shard's number and, in the lower 32 bits, the first row of a phrase in its index.
-WORDS = "lang string, word binary, size long, place long, attempt long"
-PHRASES = "head long, tail long, size long, place long, mirror long"
+# What a shard sends to a section: its phrases there, in order, as two packed columns, and their counts.
+PARTS = "shard long, attempt long, section int, size int, first binary, second binary, counts binary"
+WORD_KEYS = {"lang": "binary", "word": "binary"}
+PHRASE_KEYS = {"head": "long", "tail": "long"}
+LISTING = -1  # stands for the shard in the row that lists a section's frequent phrases
 
 _bytes = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
@@ -86,31 +94,50 @@ def index_path(folder: str, shard: int, attempt: int) -> str:
     return f"{folder}/{shard}-{attempt}.parquet"
 
 
-def index_shards(batches: Iterator[pa.RecordBatch], folder: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Write an index per shard; a row per language and word with its count and its rows in the index."""
+def parts_of(shard: int, attempt: int, section: np.ndarray, counts: np.ndarray, pack) -> pa.Table:
+    """A row per section of one shard's phrases, which are in order of ``section``; ``pack`` packs a range of them."""
+    found, edges = np.unique(section, return_index=True)
+    rows = [(shard, attempt, i, b - a, *pack(a, b), packed(counts[a:b]))
+            for i, a, b in zip(found.tolist(), edges.tolist(), [*edges[1:].tolist(), len(section)])]
+    names = ["shard", "attempt", "section", "size", "first", "second", "counts"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 3]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)], names=names)
+
+
+def index_shards(batches: Iterator[pa.RecordBatch], folder: str, limit: int, number: int) -> Iterator[pa.RecordBatch]:
+    """Write an index per shard and send its words, each after its language and a line feed.
+
+    The index numbers words in the order in which they are sent.  The empty word has the count of all words of a language.
+    """
     task = TaskContext.get()
-    for number, texts in enumerate(_shards(batches, limit)):
-        parts, langs, words, known = [], [], [], 0
+    for count, texts in enumerate(_shards(batches, limit)):
+        parts, keys, whole, known = [], [], {}, 0
         for lang, of_lang in texts.items():
             numbers, found = word_numbers(of_lang)
             parts.append(np.where(numbers > 0, numbers + known, 0))
-            known += len(found)
-            langs += [lang] * len(found)
-            words.append(found)
-        if not known:
-            continue
-        text = np.concatenate([*parts, [0]])
-        shard = (task.partitionId() << 12) + number
+            known += len(found) + 1
+            whole[known] = np.count_nonzero(numbers)
+            keys.append(pc.binary_join_element_wise(pa.scalar(lang.encode()), pa.concat_arrays([found, pa.array([b""])]), b"\n"))
+        text, keys = np.concatenate([*parts, [0]]), pa.concat_arrays(keys)
+        size = np.bincount(text, minlength=known + 1)
+        size[list(whole)] = list(whole.values())
+        section = (pd.util.hash_array(keys.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(number)).astype(np.int64)
+        order = pc.sort_indices(pa.table({"section": section, "key": keys}), [("section", "ascending"), ("key", "ascending")]).to_numpy()
+        new = np.zeros(known + 1, np.int64)
+        new[order + 1] = np.arange(1, known + 1)
+        text, keys = new[text], keys.take(pa.array(order))
+        shard = (task.partitionId() << 12) + count
         table = pa.table({"left": transform(text), "right": transform(text[::-1])})
         # A retried task writes a file of its own; only rows of finished tasks name theirs.
         with open_write(index_path(folder, shard, task.taskAttemptId())) as out:
             pq.write_table(table, out, compression="zstd", use_dictionary=False,
                            column_encoding={"left": "BYTE_STREAM_SPLIT", "right": "BYTE_STREAM_SPLIT"})
-        size = np.bincount(text, minlength=known + 1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.concat_arrays(words), pa.array(size[1:]),
-             pa.array((shard << 32) + np.cumsum(size)[:-1]), pa.array(np.full(known, task.taskAttemptId()))],
-            ["lang", "word", "size", "place", "attempt"])
+
+        def pack(a: int, b: int) -> tuple[bytes, bytes]:
+            some = keys[a:b]
+            return pa.compress(b"".join(some.to_pylist()), "zstd", asbytes=True), packed(pc.binary_length(some).to_numpy())
+
+        yield from parts_of(shard, task.taskAttemptId(), section[order], size[1:][order], pack).to_batches()
 
 
 def neighbours(before: np.ndarray, start: np.ndarray, other: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -138,79 +165,123 @@ def neighbours(before: np.ndarray, start: np.ndarray, other: np.ndarray, size: n
     return tuple(a[known] for a in (phrase, partner, count, at, there))
 
 
-def longer_phrases(phrases: pa.Table, folder: str, side: str) -> pa.Table:
-    """All phrases of one shard that are one word longer, found on the given side."""
-    shard = phrases["shard"][0].as_py()
-    with open_read(index_path(folder, shard, phrases["attempt"][0].as_py())) as file:
-        before = pq.read_table(file, columns=[side])[side].to_numpy()
+def longer_phrases(known: dict[str, np.ndarray], before: np.ndarray, side: str, number: int) -> dict[str, np.ndarray]:
+    """All phrases of one shard that are one word longer, found on the given side, in the order in which they are sent."""
     here, there = ("place", "mirror") if side == "left" else ("mirror", "place")
-    phrases = phrases.sort_by(here)
-    rows = {"place": phrases["place"].to_numpy() - (shard << 32), "mirror": phrases["mirror"].to_numpy()}
-    phrase, partner, size, *found = neighbours(before, rows[here], rows[there], phrases["size"].to_numpy())
+    order = np.argsort(known[here])
+    known = {name: column[order] for name, column in known.items()}
+    phrase, partner, size, *found = neighbours(before, known[here], known[there], known["size"])
     head, tail = (partner, phrase) if side == "left" else (phrase, partner)
-    ids, found = phrases["phrase"].to_numpy(), dict(zip((here, there), found))
-    return pa.table({"head": ids[head], "tail": ids[tail], "size": size, "place": found["place"] + (shard << 32),
-                     "mirror": found["mirror"]})
+    head, tail = known["phrase"][head], known["phrase"][tail]
+    longer = {"head": head, "tail": tail, "size": size, here: found[0], there: found[1], "section": (head + tail) % number}
+    order = np.argsort((head.astype(np.uint64) << np.uint64(32)) + tail.astype(np.uint64))
+    order = order[np.argsort(longer["section"][order].astype(np.min_scalar_type(number)), kind="stable")]
+    return {name: column[order] for name, column in longer.items()}
 
 
-def short_keys(phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, use): the sorted distinct 40-bit hashes of phrases, as high bits, and the place in them of each phrase's own."""
-    mixed = phrases["head"].to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + phrases["tail"].to_numpy().view(np.uint64)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.unique((mixed ^ (mixed >> np.uint64(29))) & np.uint64(2**64 - 2**24), return_inverse=True)
+def search(answers: pa.Table, folder: str, number: int) -> pa.Table:
+    """Send the phrases of one shard that are one word longer than those in ``answers``, which has all shorter ones.
 
-
-def extend(phrases: DataFrame, shards: DataFrame, tasks: int, folder: str, side: str, at_least: int) -> DataFrame:
-    """Search every shard's index for phrases one word longer than its known ones.
-
-    Most of them are rare in all shards.  Short hashes are counted first, and phrases whose hash has fewer than
-    ``at_least`` uses are left out.  Phrases that share a hash only raise its count, so no frequent one is lost.
+    Only answers are kept between steps.  With them, the index gives a shard's phrases again.
     """
-    def count(known: pa.Table) -> pa.Table:
-        longer = longer_phrases(known, folder, side)
-        keys, use = short_keys(longer)
-        sizes = np.bincount(use, longer["size"].to_numpy(), len(keys)).astype(np.int64)
-        return sections(str(known["shard"][0]), keys, sizes[None], tasks)
-
-    def search(known: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(answers):
-            return pa.table({name: pa.array([], pa.int64()) for name in ("head", "tail", "size", "place", "mirror")})
-        longer = longer_phrases(known, folder, side)
-        longer = longer.filter(pa.array(totals_of(answers, 1)[0][short_keys(longer)[1]] >= at_least))
-        return longer.sort_by([("head", "ascending"), ("tail", "ascending")])  # repeated heads pack well in the shuffle
-
-    known = phrases.select(shard_of("place"), "phrase", "size", "place", "mirror").join(shards, "shard") \
-        .repartition(tasks, "shard")
-    answers = add_up(known.groupBy("shard").applyInArrow(count, SECTIONS), 1, tasks).withColumn(
-        "shard", F.col("block").cast("long")).repartition(tasks, "shard")
-    return known.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(search, PHRASES)
-
-
-def shard_of(place: str) -> Column:
-    return F.shiftright(place, 32).alias("shard")
+    shard, attempt = answers["shard"][0].as_py(), answers["attempt"][0].as_py()
+    with open_read(index_path(folder, shard, attempt)) as file:
+        index = {name: column.to_numpy() for name, column in zip(("left", "right"), pq.read_table(file).columns)}
+    answers, found = answers.sort_by([("length", "ascending"), ("section", "ascending")]), None
+    for length in range(1, answers["length"][-1].as_py() + 1):
+        of_length = answers.filter(pc.equal(answers["length"], length))
+        phrase = np.concatenate([np.empty(0, np.int64), *(
+            numbers_of(unpacked(steps.as_py(), size), section, number)
+            for steps, size, section in zip(of_length["steps"], of_length["size"].to_pylist(), of_length["section"].to_pylist()))])
+        if found is None:
+            # A single word has the same rows in both transforms.
+            size = np.bincount(index["left"], minlength=len(phrase) + 1)
+            place = np.cumsum(size)[:-1]
+            found = {"size": size[1:], "place": place, "mirror": place}
+        often = (phrase > 0) & (found["size"] > 0)
+        known = {name: found[name][often] for name in ("size", "place", "mirror")} | {"phrase": phrase[often]}
+        side = "right" if length % 2 == 0 else "left"
+        if not often.any():
+            return parts_of(shard, attempt, phrase[:0], phrase[:0], None)
+        found = longer_phrases(known, index[side], side, number)
+
+    def pack(a: int, b: int) -> tuple[bytes, bytes]:
+        return packed(np.diff(found["head"][a:b], prepend=0)), packed(found["tail"][a:b] // number)
+
+    return parts_of(shard, attempt, found["section"], found["size"], pack)
+
+
+def numbers_of(steps: np.ndarray, section: int, number: int) -> np.ndarray:
+    """The numbers of a section's phrases from the steps between frequent ones; 0 for the others."""
+    return np.where(steps > 0, np.cumsum(steps) * number + section, 0)
+
+
+def add_up(parts: pa.Table, keys: dict[str, str], number: int, at_least: int) -> pa.Table:
+    """Count one section's phrases over all shards, number the frequent ones in order, and list them."""
+    section, sizes = parts["section"][0].as_py(), parts["size"].to_pylist()
+    column = lambda name: [unpacked(x.as_py(), n) for x, n in zip(parts[name], sizes)]
+    if "word" in keys:
+        ends = np.cumsum(np.concatenate([[0], *(lengths := column("second"))])).astype(np.int64)
+        data = b"".join(pa.decompress(x.as_py(), int(n.sum()), "zstd", asbytes=True) for x, n in zip(parts["first"], lengths))
+        coded = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        use, distinct = place[coded.indices.to_numpy()], coded.dictionary.take(pa.array(order))
+    else:
+        heads = np.concatenate([np.cumsum(x) for x in column("first")]).astype(np.uint64)
+        distinct, use = np.unique((heads << np.uint64(32)) + np.concatenate(column("second")).astype(np.uint64), return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, use, np.concatenate(column("counts")))
+    often = total >= at_least
+    rank = np.where(often, np.cumsum(often), 0)
+    phrase = rank[often] * number + section
+    if len(phrase) and phrase[-1] >= 2**32:
+        raise OverflowError("the corpus has too many frequent phrases to number them in 32 bits")
+    steps = []
+    for ranks in np.split(rank[use], np.cumsum(sizes)[:-1]):
+        ranks[ranks > 0] = np.diff(ranks[ranks > 0], prepend=0)
+        steps.append(packed(ranks))
+    if "word" in keys:
+        listed = [list(x) for x in zip(*(key.rpartition(b"\n")[::2] for key in distinct.filter(pa.array(often)).to_pylist()))] or [[], []]
+    else:
+        head, tail = (distinct[often] >> np.uint64(32)).astype(np.int64), (distinct[often] & np.uint64(2**32 - 1)).astype(np.int64)
+        listed = [head, tail * number + (section - head) % number]
+    nothing = [None] * len(sizes)
+    rows = {"shard": [*parts["shard"].to_pylist(), LISTING], "attempt": [*parts["attempt"].to_pylist(), 0],
+            "section": [section] * (len(sizes) + 1), "size": [*sizes, 0], "steps": [*steps, None]}
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    lists = {"phrase": phrase, **dict(zip(keys, listed)), "total": total[often]}
+    kind = lambda name: pa.list_(pa.binary() if keys.get(name) == "binary" else pa.int64())
+    return pa.table([*(pa.array(c, t) for c, t in zip(rows.values(), types)),
+                     *(pa.array([*nothing, c], kind(name)) for name, c in lists.items())], names=[*rows, *lists])
+
+
+def counted(parts: DataFrame, keys: dict[str, str], number: int, at_least: int, length: int) -> tuple[DataFrame, DataFrame]:
+    """(answers, found): what each shard gets back for the phrases it sent, and a row per frequent phrase."""
+    lists = {"phrase": "long", **keys, "total": "long"}
+    schema = "shard long, attempt long, section int, size int, steps binary, " + ", ".join(f"{k} array<{t}>" for k, t in lists.items())
+    done = stored(parts.repartition(number, "section").groupBy("section").applyInArrow(
+        lambda part: add_up(part, keys, number, at_least), schema), f"phrases-{length}")
+    answers = done.where(F.col("shard") != LISTING).select("shard", "attempt", F.lit(length).alias("length"), "section", "size", "steps")
+    return answers, done.where(F.col("shard") == LISTING).select(F.inline(F.arrays_zip(*lists)))
 
 
 def frequent(rows: DataFrame, keys: list[str], at_least: int) -> DataFrame:
-    """The rows of phrases with enough uses over all shards.
-
-    Adds ``total``, and ``phrase``, which names a phrase by the first place that holds it.
-    """
-    same = Window.partitionBy(*keys)
-    return rows.select("*", F.sum("size").over(same).alias("total"), F.min("place").over(same).alias("phrase")) \
-        .where(F.col("total") >= at_least)
+    """The phrases with enough uses over all shards: their numbers, keys and totals."""
+    return rows.where(F.col("total") >= at_least).select("phrase", *keys, "total")
 
 
 def described(level: DataFrame, shorter: DataFrame | None) -> DataFrame:
     """A row per phrase: language, text, last word, and counts of all its beginnings and endings, shortest first."""
-    once = level.where(F.col("place") == F.col("phrase"))
     total = F.array("total")
     if shorter is None:
         word = F.col("word").cast("string")
-        return once.select("phrase", "lang", word.alias("text"), word.alias("last"), "total", total.alias("begins"),
+        return level.select("phrase", "lang", word.alias("text"), word.alias("last"), "total", total.alias("begins"),
                            total.alias("ends"))
     head = shorter.select(F.col("phrase").alias("head"), "lang", "text", "begins")
     tail = shorter.select(F.col("phrase").alias("tail"), "last", "ends")
-    return once.select("phrase", "head", "tail", "total").join(head, "head").join(tail, "tail").select(
+    return level.select("phrase", "head", "tail", "total").join(head, "head").join(tail, "tail").select(
         "phrase", "lang", F.concat_ws(" ", "text", "last").alias("text"), "last", "total",
         F.concat("begins", total).alias("begins"), F.concat("ends", total).alias("ends"), "head", "tail")
 
@@ -246,24 +317,25 @@ def collocations(docs: DataFrame, at_least: int = AT_LEAST, per_language: int =
     """The best phrases of each language: lang, rank, phrase, a (its count), l, r, n (words of the language), score."""
     folder = run_dir(docs.sparkSession, "phrase-index")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    words = stored(texts.mapInArrow(partial(index_shards, folder=folder, limit=shard_bytes), WORDS), "phrase-words")
-    shards = words.select(shard_of("place"), "attempt").distinct()
-    tasks = max(1, shards.count())
-
-    # A single word has the same rows in both transforms.
-    level = stored(frequent(words.drop("attempt"), ["lang", "word"], at_least).withColumn(
-        "mirror", F.col("place").bitwiseAND(2**32 - 1)), "phrases-1")
-    known = [described(level, None)]
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    number = 1 + size // shard_bytes  # sections, as many as shards
+
+    parts = texts.mapInArrow(partial(index_shards, folder=folder, limit=shard_bytes, number=number), PARTS)
+    answers, words = counted(parts, WORD_KEYS, number, at_least, 1)
+    words = frequent(words, ["lang", "word"], at_least).withColumn("lang", F.col("lang").cast("string"))
+    known = [described(words.where(F.length("word") > 0), None)]
     for length in range(2, LONGEST + 1):
-        found = extend(level, shards, tasks, folder, "left" if length % 2 else "right", at_least)
-        level = stored(frequent(found, ["head", "tail"], at_least), f"phrases-{length}")
-        known.append(stored(described(level, known[-1]), f"phrase-texts-{length}"))
+        parts = answers.repartition(number, "shard").groupBy("shard").applyInArrow(
+            lambda shorter: search(shorter, folder, number), PARTS)
+        more, found = counted(parts, PHRASE_KEYS, number, at_least, length)
+        answers = answers.unionByName(more)
+        known.append(stored(described(frequent(found, ["head", "tail"], at_least), known[-1]), f"phrase-texts-{length}"))
 
     listed = [without_contained(a, b) for a, b in zip(known[1:], known[2:])] + [known[-1]]
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("total"), "text")
     ranked = scored(reduce(DataFrame.unionByName, listed)).withColumn("rank", F.row_number().over(best)) \
         .where(F.col("rank") <= per_language)
-    sizes = words.groupBy("lang").agg(F.sum("size").alias("n"))
+    sizes = words.where(F.length("word") == 0).select("lang", F.col("total").alias("n"))
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long"), F.col("text").alias("phrase"),
                                              F.col("total").alias("a"), "l", "r", "n", "score")
 

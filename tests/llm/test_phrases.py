@@ -78,3 +78,19 @@ def test_rare_phrases_stay_in_their_shards(spark, monkeypatch):
     texts = [(" ".join(f"w{rng.randrange(50)}" for _ in range(200)), "en") for _ in range(20)]
     assert phrases.collocations(spark.createDataFrame(texts, "text string, lang string")).count() == 0
     assert counted[0][1] >= 50 and [n for key, n in counted if key == "head"] == [0, 0, 0]
+
+
+def test_rows_do_not_grow_with_the_shards_that_share_a_phrase(spark, monkeypatch):
+    """One made-up text in more and more shards has the same phrases."""
+    counted, frequent = [], phrases.frequent
+
+    def counting(rows, keys, at_least):
+        counted.append(rows.count())
+        return frequent(rows, keys, at_least)
+
+    monkeypatch.setattr(phrases, "frequent", counting)
+    text = " ".join(f"w{i}" for i in range(100))
+    for copies in (3, 12):
+        docs = spark.createDataFrame([(text, "en")] * copies, "text string, lang string")
+        assert phrases.collocations(docs, at_least=3, shard_bytes=len(text)).count() == 97
+    assert counted == 2 * [101, 99, 98, 97]  # and a row for all words of the language
