@@ -1,9 +1,9 @@
 """Collocations: phrases of two to four words that occur together far more often than their parts do apart.
 
-The corpus is indexed in shards of bounded size.  Each shard turns its words into numbers and keeps two word-level
-Burrows-Wheeler transforms, one of the text and one of the reversed text, sorted as deep as the longest phrase.  A
-phrase is a pair of row ranges, one in each.  A search step reads the neighbours of all known phrases on one side, which
-gives every longer phrase with its count and its own pair of ranges; steps go right and left in turn.
+The corpus is indexed in shards of bounded size.  Each shard turns its words into numbers and keeps these.  A search step
+sorts them into two word-level Burrows-Wheeler transforms, one of the text and one of the reversed text, as deep as the
+longest phrase.  A phrase is a pair of row ranges, one in each.  The step reads the neighbours of all known phrases on one
+side, which gives every longer phrase with its count and its own pair of ranges; steps go right and left in turn.
 
 Counts are summed over shards after each step, and only phrases that are frequent in the whole corpus are extended
 further.  This loses nothing, as no phrase is more frequent than its parts.
@@ -94,6 +94,28 @@ def index_path(folder: str, shard: int, attempt: int) -> str:
     return f"{folder}/{shard}-{attempt}.parquet"
 
 
+def by_use(uses: np.ndarray) -> np.ndarray:
+    """The numbers of words by falling use, after the 0 that parts pieces of text."""
+    return np.concatenate([[0], np.argsort(-uses[1:], kind="stable") + 1])
+
+
+def write_index(uri: str, text: np.ndarray, words: int) -> None:
+    """Keep the word numbers of a shard's text, with small ones for frequent words, as these pack best."""
+    uses = np.bincount(text, minlength=words + 1)
+    rank = np.empty(words + 1, np.int64)
+    rank[by_use(uses)] = np.arange(words + 1)
+    table = pa.table({"size": [len(text)], "text": [packed(rank[text])], "words": [words], "uses": [packed(uses)]})
+    with open_write(uri) as out:
+        pq.write_table(table, out, compression="none", use_dictionary=False, write_statistics=False)
+
+
+def read_index(uri: str) -> np.ndarray:
+    """The word numbers of a shard's text as they were given to ``write_index``."""
+    with open_read(uri) as file:
+        kept = pq.read_table(file).to_pylist()[0]
+    return by_use(unpacked(kept["uses"], kept["words"] + 1))[unpacked(kept["text"], kept["size"])]
+
+
 def parts_of(shard: int, attempt: int, section: np.ndarray, counts: np.ndarray, pack) -> pa.Table:
     """A row per section of one shard's phrases, which are in order of ``section``; ``pack`` packs a range of them."""
     found, edges = np.unique(section, return_index=True)
@@ -127,11 +149,8 @@ def index_shards(batches: Iterator[pa.RecordBatch], folder: str, limit: int, num
         new[order + 1] = np.arange(1, known + 1)
         text, keys = new[text], keys.take(pa.array(order))
         shard = (task.partitionId() << 12) + count
-        table = pa.table({"left": transform(text), "right": transform(text[::-1])})
         # A retried task writes a file of its own; only rows of finished tasks name theirs.
-        with open_write(index_path(folder, shard, task.taskAttemptId())) as out:
-            pq.write_table(table, out, compression="zstd", use_dictionary=False,
-                           column_encoding={"left": "BYTE_STREAM_SPLIT", "right": "BYTE_STREAM_SPLIT"})
+        write_index(index_path(folder, shard, task.taskAttemptId()), text, known)
 
         def pack(a: int, b: int) -> tuple[bytes, bytes]:
             some = keys[a:b]
@@ -185,8 +204,7 @@ def search(answers: pa.Table, folder: str, number: int) -> pa.Table:
     Only answers are kept between steps.  With them, the index gives a shard's phrases again.
     """
     shard, attempt = answers["shard"][0].as_py(), answers["attempt"][0].as_py()
-    with open_read(index_path(folder, shard, attempt)) as file:
-        index = {name: column.to_numpy() for name, column in zip(("left", "right"), pq.read_table(file).columns)}
+    text, before = read_index(index_path(folder, shard, attempt)), {}
     answers, found = answers.sort_by([("length", "ascending"), ("section", "ascending")]), None
     for length in range(1, answers["length"][-1].as_py() + 1):
         of_length = answers.filter(pc.equal(answers["length"], length))
@@ -195,7 +213,7 @@ def search(answers: pa.Table, folder: str, number: int) -> pa.Table:
             for steps, size, section in zip(of_length["steps"], of_length["size"].to_pylist(), of_length["section"].to_pylist()))])
         if found is None:
             # A single word has the same rows in both transforms.
-            size = np.bincount(index["left"], minlength=len(phrase) + 1)
+            size = np.bincount(text, minlength=len(phrase) + 1)
             place = np.cumsum(size)[:-1]
             found = {"size": size[1:], "place": place, "mirror": place}
         often = (phrase > 0) & (found["size"] > 0)
@@ -203,7 +221,9 @@ def search(answers: pa.Table, folder: str, number: int) -> pa.Table:
         side = "right" if length % 2 == 0 else "left"
         if not often.any():
             return parts_of(shard, attempt, phrase[:0], phrase[:0], None)
-        found = longer_phrases(known, index[side], side, number)
+        if side not in before:
+            before[side] = transform(text if side == "left" else text[::-1])
+        found = longer_phrases(known, before[side], side, number)
 
     def pack(a: int, b: int) -> tuple[bytes, bytes]:
         return packed(np.diff(found["head"][a:b], prepend=0)), packed(found["tail"][a:b] // number)

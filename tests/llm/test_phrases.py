@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -94,3 +95,15 @@ def test_rows_do_not_grow_with_the_shards_that_share_a_phrase(spark, monkeypatch
         docs = spark.createDataFrame([(text, "en")] * copies, "text string, lang string")
         assert phrases.collocations(docs, at_least=3, shard_bytes=len(text)).count() == 97
     assert counted == 2 * [101, 99, 98, 97]  # and a row for all words of the language
+
+
+def test_index_takes_little_more_than_its_words_need(spark, monkeypatch, tmp_path):
+    """Made-up texts in which few words make up most of the text, as in real ones."""
+    monkeypatch.setattr(phrases, "run_dir", lambda _, job: f"file://{tmp_path}/{job}")
+    rng, words = random.Random(3), [f"w{i}" for i in range(5000)]
+    shares = [1 / (i + 1) for i in range(5000)]
+    texts = [" ".join(rng.choices(words, shares, k=2000)) for _ in range(100)]
+    phrases.collocations(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").coalesce(1))
+    uses = Counter(" ".join(texts).split())
+    needed = -sum(a * math.log2(a / 200_000) for a in uses.values()) / 8
+    assert sum(f.stat().st_size for f in (tmp_path / "phrase-index").glob("*.parquet")) < 1.2 * needed
